@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from eolake.operators.fields import FIELD_COLUMNS, clean_fields
@@ -15,7 +16,7 @@ CLEAN_SCHEMA = (
 EXPORT_SCHEMA = "variable string, level int, valid_time timestamp_ntz, y double, x double, value double, day date"
 
 
-def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -67,3 +68,33 @@ def export_daily(cleaned: DataFrame, path: str) -> DataFrame:
     spark = cleaned.sparkSession
     back = spark.read.schema(EXPORT_SCHEMA).parquet(path)
     return back.select("day", "variable", "level", "valid_time", "y", "x", "value")
+
+
+CATALOGUE_SHARDS = 16
+
+
+def upsert_items(spark: SparkSession, records: DataFrame, path: str, shards: int = CATALOGUE_SHARDS) -> DataFrame:
+    """Merge item records into the catalogue table at `path`, keeping the newest version per item_id.
+
+    The table is split into `shards` folders by a hash of item_id; only shards touched by the batch
+    are read, merged and rewritten (dynamic partition overwrite).  The merge is order-independent
+    (greatest `updated` wins) and idempotent, so a stopped or repeated run leaves the same table.
+    """
+    from eolake.operators.catalog import latest_items
+
+    shard = F.pmod(F.xxhash64("item_id"), F.lit(shards)).cast("int")
+    batch = records.withColumn("shard", shard)
+    schema = StructType([*records.schema.fields, StructField("shard", IntegerType())])
+    existing = _existing(spark, path, schema)
+    if existing is not None:
+        touched = batch.select("shard").distinct()
+        batch = batch.unionByName(existing.join(F.broadcast(touched), on="shard", how="left_semi"))
+    merged = latest_items(batch).checkpoint()
+    (
+        merged.repartition("shard")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("shard")
+        .parquet(path)
+    )
+    return spark.read.schema(schema).parquet(path).drop("shard")

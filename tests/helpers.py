@@ -42,7 +42,7 @@ def norm(v, digits: int = 6):
     if isinstance(v, dict):
         return tuple(sorted((str(k), norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
+        return norm(v.asDict(recursive=False), digits)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(norm(x, digits) for x in v)
     return v
