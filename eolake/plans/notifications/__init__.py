@@ -34,10 +34,8 @@ def latest_available_date(spark: SparkSession, sf_dir: str, now: str = "2024-07-
     msgs = read_table(spark, sf_dir, "notifications")
     day = parse_day(F.col("date"), ("yyyyMMdd",))
     at = day.cast("timestamp_ntz")
-    kept = msgs.withColumn("date", day).filter(
-        (at >= ts(now) - F.make_dt_interval(F.lit(days))) & (at <= ts(now))
-    )
-    per_day = kept.groupBy("date").agg(F.count_distinct("msg_id").alias("n_messages"))
+    kept = msgs.filter((at >= ts(now) - F.make_dt_interval(F.lit(days))) & (at <= ts(now)))
+    per_day = kept.groupBy(day.alias("date")).agg(F.count_distinct("msg_id").alias("n_messages"))
     # At most `days` + 1 rows remain, so one window over them is cheap.
     latest = F.max("date").over(Window.partitionBy())
     return per_day.withColumn("is_latest", F.col("date") == latest)
