@@ -40,6 +40,7 @@ from eolake.sources import read_table
 
 SEED = 42
 K_NEIGHBOURS = 15
+GBT_MIN_LEAF = 10
 
 
 def samples(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,14 +134,17 @@ def pca_2d(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _gbt_model(spark: SparkSession, sf_dir: str):
     """The boosted binary model, fitted once per input and kept in the shared work folder."""
     s = as_vector(samples(spark, sf_dir), "features")
-    path = work_dir(spark, "models/gbt_binary", sf_dir, "depth8-rate0.1-rounds200")
+    path = work_dir(spark, "models/gbt_binary", sf_dir, f"depth8-rate0.1-rounds200-leaf{GBT_MIN_LEAF}")
     try:
         return GBTClassificationModel.load(path), s
     except Exception:
         pass
     train = s.filter(F.col("part") == "train").withColumn("binary_label", F.col("binary_label").cast("double"))
+    # At least GBT_MIN_LEAF rows per leaf: the leaf-size floor that common boosting libraries apply by
+    # default (a minimum hessian weight per child); without it depth-8 trees memorise small sets.
     model = GBTClassifier(
-        featuresCol="vec", labelCol="binary_label", maxDepth=8, stepSize=0.1, maxIter=200, lossType="logistic", seed=SEED
+        featuresCol="vec", labelCol="binary_label", maxDepth=8, stepSize=0.1, maxIter=200, lossType="logistic",
+        minInstancesPerNode=GBT_MIN_LEAF, seed=SEED,
     ).fit(train)
     model.write().overwrite().save(path)
     return model, s
