@@ -13,13 +13,13 @@ from eolake.session import build_session
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01, sf0.1 and odd")
     return root
 
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="eolake-test-")
+    checkpoints = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
         "local[8]",
         "eolake-tests",
