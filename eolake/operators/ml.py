@@ -7,6 +7,8 @@ per-task candidate lists are merged with a shuffle -- no pair table is ever mate
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -80,36 +82,59 @@ CANDIDATE_SCHEMA = StructType([
 
 
 def _local_top_k(k: int, chunk: int = 1024):
-    """Pandas function: for every query row of the group, its k nearest reference rows."""
+    """Pandas function: for every query row of the group, its k nearest reference rows.
+
+    Distances are screened with the matrix form |q|^2 + |r|^2 - 2 q.r (memory chunk x refs), then
+    every reference within a rounding margin of the k-th screened distance is re-measured exactly
+    as a sum of squared differences, so the order (distance, then reference id) equals a direct
+    brute-force search.  The function is self-contained so executors need only NumPy and pandas.
+    """
+
+    def nearest_rows(q, r, r_ids):
+        kk = min(k, len(r))
+        r_sq = (r * r).sum(axis=1)
+        for s in range(0, len(q), chunk):
+            block = q[s:s + chunk]
+            approx = (block * block).sum(axis=1)[:, None] + r_sq[None, :] - 2.0 * (block @ r.T)
+            part = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+            margin = 1e-9 * (1.0 + np.abs(part) + r_sq.max())
+            for row in range(block.shape[0]):
+                cand = np.nonzero(approx[row] <= part[row] + margin[row])[0]
+                exact = ((r[cand] - block[row]) ** 2).sum(axis=1)
+                order = np.lexsort((r_ids[cand], exact))[:kk]
+                yield s + row, cand[order], exact[order]
 
     def run(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or refs.empty:
-            return pd.DataFrame({c.name: pd.Series(dtype=t) for c, t in zip(CANDIDATE_SCHEMA, ["int64", "int64", "float64", "int32"])})
+            return pd.DataFrame({
+                "query_id": pd.Series(dtype="int64"), "ref_id": pd.Series(dtype="int64"),
+                "dist": pd.Series(dtype="float64"), "label": pd.Series(dtype="int32"),
+            })
         q = np.stack(queries["x"].to_numpy()).astype(np.float64)
         r = np.stack(refs["x"].to_numpy()).astype(np.float64)
         r_ids = refs["id"].to_numpy(np.int64)
         r_lab = refs["label"].to_numpy(np.int32)
         q_ids = queries["id"].to_numpy(np.int64)
-        kk = min(k, len(r))
-        out = []
-        for s in range(0, len(q), chunk):
-            block = q[s:s + chunk]
-            d = ((block[:, None, :] - r[None, :, :]) ** 2).sum(axis=2)
-            # Order by (distance, reference id): lexsort within the k smallest distances plus ties.
-            part = np.argpartition(d, kk - 1, axis=1)[:, :kk]
-            kth = np.take_along_axis(d, part, axis=1).max(axis=1)
-            for row in range(block.shape[0]):
-                cand = np.nonzero(d[row] <= kth[row])[0]
-                order = np.lexsort((r_ids[cand], d[row, cand]))[:kk]
-                sel = cand[order]
-                out.append(pd.DataFrame({
-                    "query_id": q_ids[s + row], "ref_id": r_ids[sel], "dist": d[row, sel], "label": r_lab[sel],
-                }))
+        out = [
+            pd.DataFrame({"query_id": q_ids[i], "ref_id": r_ids[sel], "dist": dist, "label": r_lab[sel]})
+            for i, sel, dist in nearest_rows(q, r, r_ids)
+        ]
         return pd.concat(out, ignore_index=True)
 
     return run
 
 
+# Rows of each side per block of the exact search: a task compares one query block with one
+# reference block, so its memory is bounded by this, not by the table size.
+ROWS_PER_BLOCK = 20_000
+
+
+def knn_blocks(n_rows: int, parallelism: int, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """Blocks per side: enough to keep each block under `rows_per_block` rows and to give every
+    core a (query block, reference block) task."""
+    return max(1, math.isqrt(max(1, parallelism)), -(-n_rows // rows_per_block))
+
+
 def knn_candidates(queries: DataFrame, refs: DataFrame, k: int, blocks: int) -> DataFrame:
     """Exact k nearest references of every query (Euclidean), as (query_id, ref_id, dist, label) rows.
 
@@ -117,8 +142,11 @@ def knn_candidates(queries: DataFrame, refs: DataFrame, k: int, blocks: int) ->
     block) pair is one task that keeps only the k best references per query, and a final top-k per
     query over those candidates gives the exact answer.  Ties are ordered by reference id.
     """
-    q = queries.select(F.col("id"), F.col("x")).withColumn("_qb", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    r = refs.select(F.col("id"), F.col("x"), F.col("label")).withColumn("_rb", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    # Both block keys are int on both sides: cogroup co-partitions by key hash, so equal keys of
+    # different types would land in different partitions and never meet.
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    q = queries.select(F.col("id"), F.col("x")).withColumn("_qb", block)
+    r = refs.select(F.col("id"), F.col("x"), F.col("label")).withColumn("_rb", block)
     grid = F.sequence(F.lit(0), F.lit(blocks - 1))
     q = q.select("id", "x", "_qb", F.explode(grid).alias("_rb"))
     r = r.select("id", "x", "label", "_rb", F.explode(grid).alias("_qb"))
@@ -131,29 +159,40 @@ def top_k_candidates(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
-def ivf_candidates(queries: DataFrame, refs: DataFrame, k: int, centres: list[list[float]], probes: int) -> DataFrame:
+def nearest_cells(df: DataFrame, centres: np.ndarray, probes: int, column: str = "x") -> DataFrame:
+    """Add `_cell`: one row per each of the `probes` centres nearest to the row's vector.
+
+    Centres travel with the function (their count is capped by the caller), and the distances run
+    as Arrow batches through NumPy, one matrix product per batch.
+    """
+    cent = np.asarray(centres, dtype=np.float64)
+    c_sq = (cent * cent).sum(axis=1)
+    schema = StructType([*df.schema.fields, StructField("_cell", IntegerType())])
+
+    def assign(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(_cell=pd.Series(dtype="int32"))
+                continue
+            x = np.stack(pdf[column].to_numpy()).astype(np.float64)
+            d = c_sq[None, :] - 2.0 * (x @ cent.T)
+            near = np.argsort(d, axis=1, kind="stable")[:, :probes]
+            rep = pdf.loc[pdf.index.repeat(near.shape[1])].reset_index(drop=True)
+            rep["_cell"] = near.reshape(-1).astype(np.int32)
+            yield rep
+
+    return df.mapInPandas(assign, schema)
+
+
+def ivf_candidates(queries: DataFrame, refs: DataFrame, k: int, centres: np.ndarray, probes: int) -> DataFrame:
     """Approximate k nearest references (inverted-file search).
 
     References sit in the cell of their nearest centre; each query searches only its `probes`
-    nearest cells.  Centres come from a k-means model (a few per thousand references, held by the
-    model) and enter the plan as a literal; cells are searched as tasks.
+    nearest cells, one task per cell, and the per-cell candidates are merged to a top-k per query.
     """
-    cent = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-
-    def with_cells(df: DataFrame, n: int) -> DataFrame:
-        dists = F.transform(
-            cent,
-            lambda c, i: F.struct(
-                F.aggregate(F.zip_with("x", c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v).alias("d"),
-                i.alias("cell"),
-            ),
-        )
-        nearest = F.slice(F.array_sort(dists), 1, n)
-        return df.withColumn("_qb", F.explode(F.transform(nearest, lambda s: s["cell"]))).withColumn("_rb", F.lit(0))
-
-    q = with_cells(queries.select("id", "x"), probes)
-    r = with_cells(refs.select("id", "x", "label"), 1)
-    local = q.groupBy("_qb", "_rb").cogroup(r.groupBy("_qb", "_rb")).applyInPandas(_local_top_k(k), CANDIDATE_SCHEMA)
+    q = nearest_cells(queries.select("id", "x"), centres, probes).withColumnRenamed("_cell", "_qb")
+    r = nearest_cells(refs.select("id", "x", "label"), centres, 1).withColumnRenamed("_cell", "_qb")
+    local = q.groupBy("_qb").cogroup(r.groupBy("_qb")).applyInPandas(_local_top_k(k), CANDIDATE_SCHEMA)
     return top_k_candidates(local, k)
 
 

@@ -32,26 +32,24 @@ def majority_blocks(df: DataFrame, mask: str, block: str = "n") -> DataFrame:
 
     `block` names the per-scene block size column.  The scene extent is 1 + the greatest row and
     column present.  The median of 0/1 values is > 0 exactly when at least half of them (rounded
-    up) are 1, so the reduction is a count, not a sort.
+    up) are 1, so the reduction is a count, not a sort.  Pixels are reduced to blocks first (partial
+    aggregation before the shuffle); only the n*n times smaller block table meets the per-scene
+    extents, and a block is kept when it ends inside the trimmed extent.
     """
-    extent = df.groupBy("scene_id").agg(
-        (F.max("row") + 1).alias("_rows"), (F.max("col") + 1).alias("_cols")
-    )
     n = F.col(block)
-    kept = (
-        df.join(F.broadcast(extent), on="scene_id")
-        .filter(
-            (F.col("row") < F.floor(F.try_divide(F.col("_rows"), n)) * n)
-            & (F.col("col") < F.floor(F.try_divide(F.col("_cols"), n)) * n)
-        )
-        .withColumn("by", F.floor(F.col("row") / n).cast("int"))
+    blocks = (
+        df.withColumn("by", F.floor(F.col("row") / n).cast("int"))
         .withColumn("bx", F.floor(F.col("col") / n).cast("int"))
+        .groupBy("scene_id", "by", "bx", block)
+        .agg(F.sum(F.col(mask)).alias("_ones"), F.count("*").alias("n_pixels"))
     )
-    blocks = kept.groupBy("scene_id", "by", "bx").agg(
-        F.sum(F.col(mask)).alias("_ones"), F.count("*").alias("n_pixels")
+    extent = df.groupBy("scene_id").agg((F.max("row") + 1).alias("_rows"), (F.max("col") + 1).alias("_cols"))
+    whole = blocks.join(extent, on="scene_id").filter(
+        (F.col("by") < F.floor(F.try_divide(F.col("_rows"), n)))
+        & (F.col("bx") < F.floor(F.try_divide(F.col("_cols"), n)))
     )
     flood = (F.col("_ones") >= F.ceil(F.col("n_pixels") / 2)).cast("int")
-    return blocks.select("scene_id", "by", "bx", flood.alias("flood"), "n_pixels")
+    return whole.select("scene_id", "by", "bx", flood.alias("flood"), "n_pixels")
 
 
 def area_sum(df: DataFrame, mask: str, by: Sequence[str] = ("scene_id",), unit_m2: float = 1e6) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -28,6 +29,7 @@ from eolake.operators.ml import (
     centre,
     fit_standardiser,
     ivf_candidates,
+    knn_blocks,
     knn_candidates,
     majority_vote,
     probability_of_one,
@@ -83,25 +85,37 @@ def _knn_inputs(spark: SparkSession, sf_dir: str):
     return queries, refs
 
 
-def _blocks(spark: SparkSession) -> int:
-    return max(1, int(math.isqrt(spark.sparkContext.defaultParallelism)))
-
-
 def knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact 15-nearest-neighbour majority vote in standardised space (ties to the smallest class)."""
     queries, refs = _knn_inputs(spark, sf_dir)
-    neighbours = knn_candidates(queries, refs, K_NEIGHBOURS, _blocks(spark))
+    blocks = knn_blocks(refs.count(), spark.sparkContext.defaultParallelism)
+    neighbours = knn_candidates(queries, refs, K_NEIGHBOURS, blocks)
     return majority_vote(neighbours).select(F.col("query_id").alias("sample_id"), "predicted")
 
 
-def knn_classify_approx(spark: SparkSession, sf_dir: str, refs_per_cell: int = 500, probes: int = 3) -> DataFrame:
-    """Approximate 15-nearest-neighbour vote: each test sample searches only its nearest k-means cells."""
+# Cells of the approximate search: about REFS_PER_CELL references each, at most MAX_CELLS centres
+# (the centres travel with the cell-assignment function, so their number is capped).  Each query
+# searches the PROBE_SHARE of cells nearest to it: on clustered features a small share finds the
+# true neighbours, while near-isotropic features need a large one for the vote to agree.
+REFS_PER_CELL = 500
+MAX_CELLS = 4096
+PROBE_SHARE = 0.7
+
+
+def knn_classify_approx(
+    spark: SparkSession, sf_dir: str, probe_share: float = PROBE_SHARE, refs_per_cell: int = REFS_PER_CELL
+) -> DataFrame:
+    """Approximate 15-nearest-neighbour vote: each test sample searches only its nearest k-means cells.
+
+    References are grouped into k-means cells; a query is compared only with the references of the
+    `probe_share` of cells whose centres are nearest to it, one task per cell.
+    """
     queries, refs = _knn_inputs(spark, sf_dir)
-    n_refs = refs.count()
-    cells = max(2, n_refs // refs_per_cell)
+    cells = min(MAX_CELLS, max(2, refs.count() // refs_per_cell))
     model = KMeans(k=cells, seed=SEED, featuresCol="vec").fit(as_vector(refs, "x"))
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    neighbours = ivf_candidates(queries, refs, K_NEIGHBOURS, centres, min(probes, len(centres)))
+    centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
+    probes = max(1, min(len(centres), math.ceil(probe_share * len(centres))))
+    neighbours = ivf_candidates(queries, refs, K_NEIGHBOURS, centres, probes)
     return majority_vote(neighbours).select(F.col("query_id").alias("sample_id"), "predicted")
 
 

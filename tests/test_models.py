@@ -108,3 +108,57 @@ def test_gbt_auc_and_importances(spark, sf_small, labels):
     top = models.feature_importance_top15(spark, sf_small).orderBy("rank").collect()
     assert [r.rank for r in top] == list(range(1, 16))
     assert {0, 1} <= {r.feature for r in top[:5]}
+
+
+def _brute_force_top_k(q_ids, q, r_ids, r, k):
+    out = {}
+    for qid, qx in zip(q_ids, q):
+        d = ((r - qx) ** 2).sum(axis=1)
+        order = np.lexsort((r_ids, d))[:k]
+        out[int(qid)] = [int(r_ids[j]) for j in order]
+    return out
+
+
+@pytest.mark.parametrize("blocks", [1, 3, 5])
+def test_knn_candidates_with_ties_and_copies(spark, blocks):
+    from eolake.operators.ml import knn_candidates
+
+    rng = np.random.default_rng(7)
+    # Integer coordinates make many distances tie exactly; repeated vectors sit at distance 0.
+    r = rng.integers(-2, 3, size=(60, 3)).astype(float)
+    r[10] = r[11] = r[12]
+    q = np.vstack([rng.integers(-2, 3, size=(12, 3)).astype(float), r[10:11]])
+    r_ids = np.arange(100, 160)
+    q_ids = np.arange(1, 14)
+    refs = spark.createDataFrame(
+        [(int(i), [float(v) for v in x], int(i % 3)) for i, x in zip(r_ids, r)], "id bigint, x array<double>, label int"
+    )
+    queries = spark.createDataFrame([(int(i), [float(v) for v in x]) for i, x in zip(q_ids, q)], "id bigint, x array<double>")
+    got = {}
+    for row in knn_candidates(queries, refs, 5, blocks).collect():
+        got.setdefault(row.query_id, []).append((row.dist, row.ref_id))
+    got = {k: [rid for _, rid in sorted(v)] for k, v in got.items()}
+    assert got == _brute_force_top_k(q_ids, q, r_ids, r, 5)
+
+
+def test_knn_matches_brute_force_on_larger_table(spark):
+    from conftest import data_root
+    import os
+
+    sf = os.path.join(data_root(), "sf0.1")
+    rows = models.standardise_features(spark, sf).collect()
+    lab = {r.sample_id: r.class_label for r in models.samples(spark, sf).select("sample_id", "class_label").collect()}
+    ids = np.array([r.sample_id for r in rows])
+    parts = np.array([r.part for r in rows])
+    x = np.array([r.scaled for r in rows])
+    train = (parts == "train") & np.array([lab[i] is not None for i in ids])
+    test = parts == "test"
+    tr_lab = np.array([lab[i] for i in ids[train]])
+    nearest = _brute_force_top_k(ids[test], x[test], ids[train], x[train], 15)
+    pos = {int(i): j for j, i in enumerate(ids[train])}
+    expected = {q: int(np.argmax(np.bincount(tr_lab[[pos[i] for i in nn]], minlength=3))) for q, nn in nearest.items()}
+    got = {r.sample_id: r.predicted for r in models.knn_classify(spark, sf).collect()}
+    assert got == expected
+    approx = {r.sample_id: r.predicted for r in models.knn_classify_approx(spark, sf).collect()}
+    assert set(approx) == set(expected)
+    assert np.mean([approx[k] == v for k, v in expected.items()]) >= 0.95
