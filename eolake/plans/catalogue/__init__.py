@@ -280,3 +280,22 @@ def validate_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "collections").select(
         "collection_id", F.explode(F.array_compact(F.array(*checks))).alias("issue")
     )
+
+
+def item_links_with_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each item's own and collection links beside its collection's title and licence.
+
+    The newest version of every item meets the collection table on the collection id (a left join:
+    an item of an unknown collection keeps NULL title and licence).  The collection table is the
+    hub's short list of collections; the join strategy is left to the optimizer's size statistics.
+    """
+    colls = read_table(spark, sf_dir, "collections").select(
+        F.col("collection_id").alias("collection"), F.trim("title").alias("collection_title"), "license"
+    )
+    latest = items(spark, sf_dir).select(
+        "item_id", "collection", first_link("self").href.alias("self_href"),
+        first_link("collection").href.alias("collection_href"),
+    )
+    return latest.join(colls, on="collection", how="left").select(
+        "item_id", "collection", "collection_title", "license", "self_href", "collection_href"
+    )

@@ -315,3 +315,33 @@ def reproject_web_mercator(
     return grid.select(
         "valid_time", "row", "col", "x", "y", F.coalesce(value, F.lit(float(fill))).alias("value")
     )
+
+
+def variable_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per delivered field and level type: units, levels, grid spacing and output step.
+
+    The table form of a data cube's variable dictionary, read from what was delivered: the sorted
+    distinct units and levels, the first and last valid time, the smallest latitude spacing of the
+    field's grid and its smallest time step in hours.  Spacings come from the distinct axis values
+    (bounded by the grid and the time axis, not by the row count), numbered with a window per field.
+    """
+    raw = read_table(spark, sf_dir, "grid_values").select("variable", "level_type", "level", "units", "lat", "valid_time")
+    key = ["variable", "level_type"]
+    base = raw.groupBy(*key).agg(
+        F.array_sort(F.collect_set("units")).alias("units"),
+        F.array_sort(F.collect_set("level")).alias("levels"),
+        F.min("valid_time").alias("first_time"),
+        F.max("valid_time").alias("last_time"),
+    )
+    lats = raw.select(*key, "lat").distinct()
+    lat_gap = F.col("lat") - F.lag("lat").over(Window.partitionBy(*key).orderBy("lat"))
+    lat_step = lats.select(*key, lat_gap.alias("d")).groupBy(*key).agg(F.min("d").alias("lat_step_deg"))
+    times = raw.select(*key, "valid_time").distinct()
+    secs = F.unix_timestamp(F.col("valid_time").cast("timestamp"))
+    t_gap = secs - F.lag(secs).over(Window.partitionBy(*key).orderBy("valid_time"))
+    t_step = times.select(*key, t_gap.alias("d")).groupBy(*key).agg(
+        (F.min("d") / 3600.0).alias("time_step_h")
+    )
+    return base.join(lat_step, on=key).join(t_step, on=key).select(
+        *key, "units", "levels", "first_time", "last_time", F.round("lat_step_deg", 6).alias("lat_step_deg"), "time_step_h"
+    )
