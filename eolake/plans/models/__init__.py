@@ -146,9 +146,18 @@ def pca_2d(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _gbt_model(spark: SparkSession, sf_dir: str):
-    """The boosted binary model, fitted once per input and kept in the shared work folder."""
+    """The boosted binary model, fitted once per input and kept in the shared work folder.
+
+    The stored model is keyed by the parameters and by a fingerprint of the training rows (their
+    count and the sum of their row hashes, one distributed pass), so changed data is refitted.
+    """
     s = as_vector(samples(spark, sf_dir), "features")
-    path = work_dir(spark, "models/gbt_binary", sf_dir, f"depth8-rate0.1-rounds200-leaf{GBT_MIN_LEAF}")
+    train_rows = s.filter(F.col("part") == "train").select("sample_id", "features", "binary_label")
+    fp = train_rows.agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("sample_id", "features", "binary_label").cast("decimal(38,0)")).alias("h")
+    ).first()
+    params = f"depth8-rate0.1-rounds200-leaf{GBT_MIN_LEAF}"
+    path = work_dir(spark, "models/gbt_binary", sf_dir, params, f"{fp['n']}:{fp['h']}")
     try:
         return GBTClassificationModel.load(path), s
     except Exception:
