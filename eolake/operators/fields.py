@@ -288,3 +288,39 @@ def bracket(
         .filter(F.col("_is_target") == 1)
         .select(*by, *extra, below, above)
     )
+
+
+def bracket_by_bins(
+    sources: DataFrame, axis: str, targets: DataFrame, target: str, below: str, above: str
+) -> DataFrame:
+    """For each target row, the greatest source `axis` value <= target and the least >= target.
+
+    The distinct axis values (bounded by the grid, not by the data) become exact-value rows and
+    open between-value segments; each is listed under every bin of width `g` (the smallest gap
+    between axis values) it touches, so a segment spans at most gap/g + 1 bins.  Targets look up
+    their own bin with an equi-join against that broadcast table -- no window over all targets and
+    no pairing of targets with every axis value.  Targets outside the axis span get no row.
+    """
+    values = sources.select(F.col(axis).alias("_v")).distinct()
+    # One window over the distinct axis values only (a few thousand rows at most for any grid).
+    steps = values.withColumn("_next", F.lead("_v").over(Window.orderBy("_v"))).cache()
+    g = steps.agg(F.min(F.col("_next") - F.col("_v"))).first()[0] or 1.0
+
+    def bin_of(c: Column) -> Column:
+        return F.floor(c / F.lit(float(g))).cast("long")
+
+    exact = steps.select(F.col("_v").alias("_lo"), F.col("_v").alias("_hi"), F.lit(True).alias("_exact"))
+    between = steps.filter(F.col("_next").isNotNull()).select(
+        F.col("_v").alias("_lo"), F.col("_next").alias("_hi"), F.lit(False).alias("_exact")
+    )
+    segments = exact.unionByName(between).withColumn(
+        "_bin", F.explode(F.sequence(bin_of(F.col("_lo")), bin_of(F.col("_hi"))))
+    )
+    t = F.col(target)
+    hit = F.when(F.col("_exact"), t == F.col("_lo")).otherwise((t > F.col("_lo")) & (t < F.col("_hi")))
+    return (
+        targets.withColumn("_bin", bin_of(t))
+        .join(F.broadcast(segments), on="_bin")
+        .filter(hit)
+        .select(*targets.columns, F.col("_lo").alias(below), F.col("_hi").alias(above))
+    )

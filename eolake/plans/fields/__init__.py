@@ -23,6 +23,7 @@ from eolake.functions.values import (
 from eolake.operators.fields import (
     bilinear_regrid,
     bracket,
+    bracket_by_bins,
     clean_fields,
     coarsen,
     hourly_increments,
@@ -118,14 +119,19 @@ def nearest_point_series(spark: SparkSession, sf_dir: str, lat: float = -10.0, l
 
 
 def multi_point_series(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """2 m temperature series at the nearest grid point of every location of the point-series table."""
-    t2m = fields(spark, sf_dir, ["2t"]).withColumn("_g", F.lit(0))
+    """2 m temperature series at the nearest grid point of every location of the point-series table.
+
+    Each location's nearest latitude and longitude are chosen separately from the grid axes; the
+    lookup is a binned equi-join against the (grid-bounded) axis tables, so the number of
+    locations never lands in a single task.
+    """
+    t2m = fields(spark, sf_dir, ["2t"])
     points = read_table(spark, sf_dir, "point_series").select(
         F.lower(F.trim("location")).alias("location"), F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon")
-    ).distinct().withColumn("_g", F.lit(0))
-    lat_b = bracket(t2m, "lat", points, "point_lat", ["_g"], "lat_below", "lat_above")
-    lon_b = bracket(t2m, "lon", points, "point_lon", ["_g"], "lon_below", "lon_above")
-    key = ["_g", "location", "point_lat", "point_lon"]
+    ).distinct()
+    lat_b = bracket_by_bins(t2m, "lat", points, "point_lat", "lat_below", "lat_above")
+    lon_b = bracket_by_bins(t2m, "lon", points, "point_lon", "lon_below", "lon_above")
+    key = ["location", "point_lat", "point_lon"]
     chosen = lat_b.join(lon_b.select(*key, "lon_below", "lon_above"), on=key).select(
         "location", "point_lat", "point_lon",
         _closer("point_lat", "lat_below", "lat_above").alias("grid_lat"),
