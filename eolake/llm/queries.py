@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolake.llm import decontaminate, simhash
+from eolake.llm import decontaminate, mixing, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,3 +32,12 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of each document and the smallest document id of its near-duplicate group."""
     found = simhash.near_duplicates(_table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words the mix takes of each document, beside the size and target of its source."""
+    plan = mixing.plan_copies(_table(spark, root, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    rows = F.explode(F.sequence(F.lit(1).cast("long"), "rows"))
+    plan = plan.select("doc_id", "size", "source_size", "target", taken, rows.alias("row"))
+    return plan.drop("row")
