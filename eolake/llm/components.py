@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     turn = 0
     while not links.isEmpty():
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), F.col(c)), F.col(c).alias("to"))  # noqa: B023
+        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), F.col(c)), F.col(c).alias("to"))
         step = both.groupBy("a").agg(F.min(rank("b")).alias("best"))
         step = step.select(F.col("a").alias("node"), F.least("best", rank("a"))["to"].alias("to")).checkpoint()
         if roots is None:

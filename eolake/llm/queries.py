@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolake.llm import decontaminate, mixing, simhash
+from eolake.llm import decontaminate, mixing, secrets, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +41,15 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     rows = F.explode(F.sequence(F.lit(1).cast("long"), "rows"))
     plan = plan.select("doc_id", "size", "source_size", "target", taken, rows.alias("row"))
     return plan.drop("row")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts by kind, a digest of those that stand alone, and all spans."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secrets.BASE_KINDS),
+        F.sha2(secrets.span_list(F.col("base")), 256).alias("base_sha256"),
+        secrets.span_list(F.concat("base", "linked")).alias("spans"),
+    )
