@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolake.llm import decontaminate, mixing, secrets, simhash
+from eolake.llm import decontaminate, mixing, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +53,18 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.span_list(F.col("base")), 256).alias("base_sha256"),
         secrets.span_list(F.concat("base", "linked")).alias("spans"),
     )
+
+
+def held_out(doc_id: str, parts: int, part: int) -> Column:
+    """Whether a document is kept out of training: one in `parts`, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts == part, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document by a model trained on the labelled two thirds that are not held out."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out("doc_id", 3, 1)))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    predicted = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int")
+    score = F.col("toxicity").alias("score")
+    return scored.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), score, predicted.alias("predicted"))
