@@ -234,14 +234,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on up to `rows` documents of each label, those whose ids have the lowest hashes."""
     known = labels.select(doc_id, F.col(label).cast("int").alias("_label")).where("_label in (0, 1)").dropDuplicates([doc_id])
-    known = docs.select(doc_id, F.col(text).alias("_text")).join(known, doc_id)
-    sample = []
-    for value in (0, 1):
-        own = known.where(F.col("_label") == value).orderBy(F.xxhash64(doc_id), doc_id, "_text")
-        sample += own.select("_text").limit(rows).collect()
-        if not value:
-            clean = len(sample)
-    return train([r[0] for r in sample], [int(i >= clean) for i in range(len(sample))])
+    known = known.join(docs.select(doc_id).distinct(), doc_id)
+    chosen = [known.where(F.col("_label") == value).orderBy(F.xxhash64(doc_id), doc_id).limit(rows) for value in (0, 1)]
+    # The ids are few, so only the texts of the sample leave their place.
+    chosen = docs.join(F.broadcast(chosen[0].union(chosen[1])), doc_id)
+    sample = chosen.groupBy(doc_id).agg(F.min(text), F.min("_label")).collect()
+    sample.sort()
+    return train([r[1] for r in sample], [r[2] for r in sample])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
