@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolake.llm import decontaminate, mixing, secrets, simhash, toxicity
+from eolake.llm import decontaminate, lines, mixing, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +68,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     predicted = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int")
     score = F.col("toxicity").alias("score")
     return scored.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), score, predicted.alias("predicted"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Number of lines of each document, and the numbers (from 0) of those that repeat an earlier line."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    gone = lines.find_repeated_lines(docs).select("row", "removed")
+    counted = docs.select(
+        "doc_id", F.xxhash64("doc_id", "text").alias("row"), (F.regexp_count("text", F.lit("\n")) + 1).alias("n_lines")
+    )
+    removed = F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")
+    return counted.join(gone, "row", "left").select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), removed)

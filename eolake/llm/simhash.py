@@ -25,6 +25,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 SMALL_BUCKET = 12
+MANY_PRINTS = 1 << 24
 
 
 def _fingerprints(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
@@ -174,6 +175,14 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """Map distinct `simhash` values to one value of their group: columns (simhash, root)."""
+    prints = prints.select("simhash").distinct().checkpoint()
+    segments = 3 if prints.count() < MANY_PRINTS else distance + 1
+    roots = connected_components(link_fingerprints(prints, distance, segments)).withColumnRenamed("node", "simhash")
+    return prints.join(roots, "simhash", "left").select("simhash", F.coalesce("root", "simhash").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -188,10 +197,28 @@ def near_duplicates(
     Repeated rows and ids give a row each; a null id never names a component unless all its ids are null.
     """
     prints = add_fingerprint(docs.select(doc_id, text), text, length).select(doc_id, "simhash").checkpoint()
-    distinct = prints.groupBy("simhash").agg(F.min(doc_id).alias("least"))
-    roots = connected_components(link_fingerprints(distinct, distance))
-    placed = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left")
-    placed = placed.select("simhash", "least", F.coalesce("root", "simhash").alias("root"))
+    least = prints.groupBy("simhash").agg(F.min(doc_id).alias("least"))
+    placed = least.join(_groups(prints, distance), "simhash")
     names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     placed = placed.join(names, "root").select("simhash", "component_id")
     return prints.join(placed, "simhash").select(doc_id, "simhash", "component_id")
+
+
+def keep_one_per_group(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    length: int = SHINGLE_WORDS,
+    distance: int = MAX_DISTANCE,
+) -> DataFrame:
+    """One document of each group of `near_duplicates`, in its own columns: that of the smallest id.
+
+    Among rows of that id the one whose text has the lowest hash stays; of equal rows one stays.
+    """
+    marked = add_fingerprint(docs, text, length)
+    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+    rows = marked.select("simhash", order.alias("order")).groupBy("simhash").agg(F.min("order").alias("order")).checkpoint()
+    best = rows.join(_groups(rows, distance), "simhash").groupBy("root").agg(F.min(F.struct("order", "simhash")).alias("best"))
+    best = best.select("best.simhash", F.col("best.order").alias("_best"))
+    kept = marked.join(best, "simhash").where(order.eqNullSafe(F.col("_best")))
+    return kept.dropDuplicates(["simhash"]).select(docs.columns)
