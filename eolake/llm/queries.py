@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolake.llm import decontaminate, lines, mixing, secrets, simhash, toxicity
+from eolake.llm import decontaminate, lines, mixing, neighbours, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,3 +79,9 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     )
     removed = F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")
     return counted.join(gone, "row", "left").select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), removed)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every vector whose id is divisible by 50."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))

@@ -8,6 +8,8 @@ network is trained in NumPy on a bounded sample of labelled documents and applie
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -238,9 +240,17 @@ def fit_toxicity(
     chosen = [known.where(F.col("_label") == value).orderBy(F.xxhash64(doc_id), doc_id).limit(rows) for value in (0, 1)]
     # The ids are few, so only the texts of the sample leave their place.
     chosen = docs.join(F.broadcast(chosen[0].union(chosen[1])), doc_id)
-    sample = chosen.groupBy(doc_id).agg(F.min(text), F.min("_label")).collect()
-    sample.sort()
-    return train([r[1] for r in sample], [r[2] for r in sample])
+    sample = chosen.groupBy(doc_id).agg(F.min(text).alias("text"), F.min("_label").alias("label"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["key"])
+        model = train([row["text"] for row in rows], [row["label"] for row in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(model), 1)])], ["model"])
+
+    # The sample is bounded, so one task fits the model and the driver only passes it on.
+    sample = sample.select(F.col(doc_id).cast("string").alias("key"), "text", "label").repartition(1)
+    fitted = sample.mapInArrow(fit, "model binary").first()
+    return pickle.loads(zlib.decompress(fitted["model"])) if fitted else train([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
