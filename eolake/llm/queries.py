@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolake.llm import decontaminate, lines, mixing, neighbours, secrets, simhash, toxicity
+from eolake.llm import decontaminate, lines, mixing, neighbours, secrets, simhash, substrings, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +85,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other vectors of every vector whose id is divisible by 50."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document, and what is left without 200-byte strings that occur more than once."""
+    cut = substrings.remove_repeated_strings(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

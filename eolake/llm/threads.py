@@ -57,13 +57,15 @@ def build_threads(messages: DataFrame, message_id: str = "message_id", text: str
     """
     replies = link_replies(messages, message_id, text).checkpoint()
     # Every step doubles the distance that `top` lies above a message.
-    tops = replies.select(F.col("message_id").alias("id"), F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
-    while True:
-        above = tops.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = tops.join(above, "top", "left").checkpoint()
-        tops = joined.select("id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if joined.where("next is not null").isEmpty():
-            break
+    open_ = replies.select(F.col("message_id").alias("id"), F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
+    done = open_.limit(0)
+    while not open_.isEmpty():
+        # What lies above is either still open, or finished and known in full.
+        above = open_.unionAll(done).select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        joined = open_.join(above, "top", "left").checkpoint()
+        done = done.unionAll(joined.where("next is null").select("id", "top", "depth"))
+        open_ = joined.where("next is not null").select("id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"))
+    tops = done
     placed = replies.join(tops.withColumnRenamed("id", "message_id"), "message_id").withColumnRenamed("message_id", "_id")
     own = messages.select(F.col(message_id).alias("message_id"), without_quotes(F.col(text)).alias("text"))
     return own.join(placed, own["message_id"] == placed["_id"], "left").select(
