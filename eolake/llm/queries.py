@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolake.llm import decontaminate, lines, mixing, neighbours, secrets, simhash, substrings, toxicity
+from eolake.llm import decontaminate, katz, lines, mixing, neighbours, secrets, simhash, substrings, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -91,3 +91,10 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of each document, and what is left without 200-byte strings that occur more than once."""
     cut = substrings.remove_repeated_strings(_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document, by word models learned from the six sevenths that are not held out."""
+    scored = katz.score_texts(_table(spark, root, "documents"), ~held_out("doc_id", 7, 2))
+    held = (~F.col("training")).alias("held_out")
+    return scored.select("doc_id", held, "n_tokens", "n_known", "train_tokens", "base_score", "score")
