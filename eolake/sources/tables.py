@@ -79,8 +79,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream: Parquet files named like the table in folder `root` arrive as new rows."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read one table as a file stream, whether it is a single Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    # A pattern that matches the table alone: streams take no path of a single file, but list what a pattern finds.
+    return reader.parquet(table_path(root, f"[{name[0]}]{name[1:]}"))

@@ -21,7 +21,7 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def run_available(stream: DataFrame, name: str, checkpoint: str, writer, output_mode: str = "append", timeout_s: int = 1800):
+def run_available(stream: DataFrame, name: str, checkpoint: str, writer, output_mode: str = "append"):
     """Process everything currently available, then stop."""
     query = (
         stream.writeStream.queryName(name)
@@ -31,10 +31,7 @@ def run_available(stream: DataFrame, name: str, checkpoint: str, writer, output_
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {name} did not finish within {timeout_s} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
