@@ -9,6 +9,7 @@ those of all other positions follow by walking through the text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,27 +59,32 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Suffixes in order, by doubling the length of the prefixes that are ranked."""
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    size = 1
+    """Suffixes in order, by doubling the length of the prefixes that are ranked; symbols are 1 or more."""
+    base = int(symbols.max()) + 1
+    size = max(1, int(62 // np.log2(base)))
+    # As many symbols as fit into one number spare the first rounds.
+    key = np.zeros(len(symbols), dtype=np.int64)
+    for i in range(size):
+        key *= base
+        key[: max(0, len(key) - i)] += symbols[i:]
+    rank = np.empty(len(symbols), dtype=np.int64)
     while True:
-        key = rank * (len(rank) + 1)
-        key[:-size] += rank[size:] + 1
         order = np.argsort(key, kind="stable")
-        fresh = np.concatenate(([0], np.cumsum(key[order][1:] != key[order][:-1])))
-        rank = np.empty_like(rank)
-        rank[order] = fresh
-        size *= 2
+        ranked = key[order]
+        rank[order] = fresh = np.concatenate(([0], np.cumsum(ranked[1:] != ranked[:-1])))
         if fresh[-1] == len(rank) - 1 or size >= len(rank):
             return order
+        key = rank * (len(rank) + 1)
+        key[:-size] += rank[size:] + 1
+        size *= 2
 
 
 def match_lengths(texts: list[bytes]) -> np.ndarray:
     """For each byte of the texts and the separator after each: the longest match from there to any other place."""
     sizes = np.array([len(t) for t in texts])
-    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64)
+    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + len(texts) + 1
     separators = np.cumsum(sizes + 1) - 1
-    symbols[separators] = -1 - np.arange(len(texts))  # all different, so that no match runs across texts
+    symbols[separators] = 1 + np.arange(len(texts))  # all different, so that no match runs across texts
     order = _suffix_order(symbols)
     before = symbols[order - 1]
     ends = np.flatnonzero(before[1:] != before[:-1]) + 1
@@ -149,7 +155,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     places = rows.mapInArrow(scan, f"anchor long, content long, id {kind}, start int, end int")
     distinct = places.groupBy("anchor", "content").agg(F.count("*").alias("times"))
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("times").alias("most"))
+    shared = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("times").alias("most"), F.min("content").alias("content"))
     shared = shared.where("kinds > 1 or most > 1").checkpoint()
     mixed = shared.where("kinds > 1").select("anchor")
 
@@ -169,13 +175,18 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
         bits = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             seen: dict[tuple[int, int], bytes] = {}
+            times: Counter[tuple[int, int]] = Counter()
             for _, data in _each_text(batch):
                 anchor, first, end, content = stretches(data, length)
                 for i in np.flatnonzero(bits[anchor & np.uint64((1 << FILTER_BITS) - 1)]):
-                    seen.setdefault((anchor[i], content[i]), data[first[i] : end[i]].tobytes())
+                    key = anchor[i], content[i]
+                    times[key] += 1
+                    if key not in seen:
+                        seen[key] = data[first[i] : end[i]].tobytes()
             keys = np.array(list(seen), dtype=np.uint64).reshape(-1, 2).view(np.int64)
             columns = [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(list(seen.values()), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "bytes"])
+            columns.append(pa.array([times[key] for key in seen], pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "bytes", "times"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _with_anchor_groups(batches):
@@ -186,16 +197,21 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
             for lo, hi in zip(bounds[:-1], bounds[1:]):
                 own = np.concatenate(([False], long[lo:hi], [False]))
                 runs.append(np.flatnonzero(own[1:] != own[:-1]).astype(np.int32))
-            columns = [group.column(i).combine_chunks() for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(runs, pa.list_(pa.int32()))], ["anchor", "content", "runs"])
+            columns = [group.column(name).combine_chunks() for name in ("anchor", "content", "times")]
+            columns.append(pa.array(runs, pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "times", "runs"])
 
-    texts = rows.select("text").mapInArrow(fetch, "anchor long, content long, bytes binary")
-    texts = texts.join(mixed, "anchor", "left_semi").groupBy("anchor", "content").agg(F.min("bytes").alias("bytes"))
-    runs = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "anchor long, content long, runs array<int>")
+    texts = rows.select("text").mapInArrow(fetch, "anchor long, content long, bytes binary, times long")
+    texts = texts.join(mixed, "anchor", "left_semi").groupBy("anchor", "content").agg(
+        F.min("bytes").alias("bytes"), F.sum("times").alias("times")
+    )
+    runs = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "anchor long, content long, times long, runs array<int>")
 
     # A stretch found twice is repeated from its first to its last string.
-    known = distinct.join(shared.select("anchor"), "anchor", "left_semi").join(runs, ["anchor", "content"], "left")
-    known = known.where("times > 1 or size(runs) > 0").select("anchor", "content", F.when(F.col("times") == 1, F.col("runs")).alias("runs"))
+    known = runs.where("times > 1 or size(runs) > 0")
+    known = known.select("anchor", "content", F.when(F.col("times") == 1, F.col("runs")).alias("runs"))
+    alone = shared.where("kinds = 1").select("anchor", "content", F.lit(None).cast("array<int>").alias("runs"))
+    known = known.unionAll(alone)
     spans = places.join(known, ["anchor", "content"])
     whole = F.array(F.lit(0), F.col("end") - F.col("start") - length + 1)
     spans = spans.select("id", F.struct("start", F.coalesce("runs", whole).alias("runs")).alias("span"))
