@@ -80,18 +80,21 @@ def silent_sessions(events: DataFrame, gap_seconds: int = 300) -> DataFrame:
     )
 
 
-def order_value_maps(events: DataFrame) -> DataFrame:
-    """Per order, a JSON map of product id -> events recorded for it, parsed back and totalled.
+def order_value_maps(events: DataFrame, orders_per_map: int = 1000) -> DataFrame:
+    """JSON maps of order id -> events recorded for it, each parsed back and totalled.
 
-    The map is bounded by the products of one order; the total is summed from the JSON text with
-    `from_json` + `aggregate`, the same way an externally supplied value map would be totalled.
+    Orders are spread over maps of about `orders_per_map` entries, so no map grows with the feed.  The
+    row with `map_no` NULL has the total of all maps.
     """
-    per_product = events.dropDuplicates(["event_id"]).groupBy("order_id", "product_id").agg(
-        F.count("*").cast("double").alias("value")
-    )
-    per_order = per_product.groupBy("order_id").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("product_id", "value")))).alias("values_json")
-    )
-    parsed = F.from_json("values_json", "map<string,double>")
-    total = F.aggregate(F.map_values(parsed), F.lit(0.0), lambda acc, x: acc + x)
-    return per_order.select("order_id", "values_json", total.alias("total"), F.format_number(total, 2).alias("total_text"))
+    values = events.groupBy("order_id").agg(F.count_distinct("event_id").cast("double").alias("value"))
+    values = values.filter(F.col("order_id").isNotNull())
+    # One-row table (the number of maps), attached by a constant key and broadcast.
+    maps = values.agg(F.greatest(F.ceil(F.count("*") / orders_per_map), F.lit(1)).alias("_maps")).withColumn("_k", F.lit(1))
+    numbered = values.withColumn("_k", F.lit(1)).join(F.broadcast(maps), on="_k")
+    numbered = numbered.groupBy(F.pmod(F.xxhash64("order_id"), "_maps").alias("map_no"))
+    texts = numbered.agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("order_id", "value"))))).alias("values_json"))
+    parsed = F.map_values(F.from_json("values_json", "map<string,double>"))
+    totals = texts.select("map_no", "values_json", F.aggregate(parsed, F.lit(0.0), lambda acc, x: acc + x).alias("total"))
+    overall = totals.agg(F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"))
+    both = totals.unionByName(overall, allowMissingColumns=True)
+    return both.select("map_no", "values_json", "total", F.format_number("total", 2).alias("total_text"))

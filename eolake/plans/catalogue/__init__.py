@@ -117,7 +117,8 @@ def count_matched_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     hits = items(spark, sf_dir).filter(
         span_overlaps("2024-01-01 00:00:00", "2024-06-30 23:59:59") & bbox_matches(*SEARCH_BOX)
     )
-    return hits.rollup("collection").agg(F.count("*").alias("n"))
+    total = hits.agg(F.lit(None).cast("string").alias("collection"), F.count("*").alias("n"))
+    return hits.groupBy("collection").agg(F.count("*").alias("n")).unionByName(total)
 
 
 def latest_product(spark: SparkSession, sf_dir: str, text: str = "RADAR_01") -> DataFrame:

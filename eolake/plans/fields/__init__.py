@@ -85,6 +85,14 @@ def mean_2t_celsius_box(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("lat", "lon", F.col("mean").alias("mean_c"), "n")
 
 
+def field_value_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Least and greatest 2 m temperature in Celsius over a box and three days, to set a colour range."""
+    raw = select_variables(read_table(spark, sf_dir, "grid_values"), ["2t"])
+    raw = select_period(select_box(raw, *BOX), "2024-06-02 00:00:00", "2024-06-04 23:00:00")
+    celsius = kelvin_to_celsius("value")
+    return clean_fields(raw).agg(F.min(celsius).alias("min_c"), F.max(celsius).alias("max_c"), F.count("value").alias("n"))
+
+
 def wind_speed_10m(spark: SparkSession, sf_dir: str) -> DataFrame:
     """10 m wind speed where both components exist."""
     pairs = pair_components(fields(spark, sf_dir, ["10u", "10v"]), "10u", "10v")
@@ -113,9 +121,10 @@ def convert_units(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_point_series(spark: SparkSession, sf_dir: str, lat: float = -10.0, lon: float = 20.0) -> DataFrame:
     """2 m temperature series at the grid point nearest to (lat, lon); each axis chosen separately."""
-    t2m = fields(spark, sf_dir, ["2t"])
-    point = t2m.agg(nearest_axis_value("lat", lat).alias("lat"), nearest_axis_value("lon", lon).alias("lon"))
-    return t2m.join(F.broadcast(point), on=["lat", "lon"]).select("valid_time", "lat", "lon", "value")
+    raw = select_variables(read_table(spark, sf_dir, "grid_values"), ["2t"])
+    point = raw.agg(nearest_axis_value("lat", lat).alias("lat"), nearest_axis_value("lon", lon).alias("lon"))
+    picked = clean_fields(raw.join(F.broadcast(point), on=["lat", "lon"]))
+    return picked.select("valid_time", "lat", "lon", "value")
 
 
 def multi_point_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,7 +134,7 @@ def multi_point_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     lookup is a binned equi-join against the (grid-bounded) axis tables, so the number of
     locations never lands in a single task.
     """
-    t2m = fields(spark, sf_dir, ["2t"])
+    t2m = select_variables(read_table(spark, sf_dir, "grid_values"), ["2t"])
     points = read_table(spark, sf_dir, "point_series").select(
         F.lower(F.trim("location")).alias("location"), F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon")
     ).distinct()
@@ -137,7 +146,10 @@ def multi_point_series(spark: SparkSession, sf_dir: str) -> DataFrame:
         _closer("point_lat", "lat_below", "lat_above").alias("grid_lat"),
         _closer("point_lon", "lon_below", "lon_above").alias("grid_lon"),
     ).filter(F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull())
-    series = t2m.select(F.col("lat").alias("grid_lat"), F.col("lon").alias("grid_lon"), "valid_time", "value")
+    nodes = chosen.select(F.col("grid_lat").alias("lat"), F.col("grid_lon").alias("lon")).distinct()
+    series = clean_fields(t2m.join(nodes, on=["lat", "lon"])).select(
+        F.col("lat").alias("grid_lat"), F.col("lon").alias("grid_lon"), "valid_time", "value"
+    )
     return chosen.join(series, on=["grid_lat", "grid_lon"]).select(
         "location", "point_lat", "point_lon", "valid_time", "grid_lat", "grid_lon", "value"
     )
@@ -158,14 +170,19 @@ def polygon_field_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def time_step_by_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean sea-level pressure at time step 70 and at the last step, counted over times present."""
-    msl = fields(spark, sf_dir, ["msl"])
-    cols = ["idx", "valid_time", "lat", "lon", "value"]
-    return time_step(msl, 70).select(*cols).unionByName(time_step(msl, -1).select(*cols))
+    msl = select_variables(read_table(spark, sf_dir, "grid_values"), ["msl"])
+
+    def at(index: int) -> DataFrame:
+        step = clean_fields(time_step(msl, index))
+        return step.select(F.lit(index).cast("int").alias("idx"), "valid_time", "lat", "lon", "value")
+
+    return at(70).unionByName(at(-1))
 
 
 def field_time_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per field and level: distinct times, first and last time, distinct grid points."""
-    df = clean_fields(read_table(spark, sf_dir, "grid_values"))
+    # Repeated and corrected deliveries change no distinct time or point, so the raw rows serve.
+    df = read_table(spark, sf_dir, "grid_values")
     return df.groupBy("variable", "level").agg(
         F.count_distinct("valid_time").alias("n_times"),
         F.min("valid_time").alias("first_time"),
@@ -223,8 +240,8 @@ def clip_field_range(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stride_subsample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every third grid row and column of the 10 m wind components."""
-    wind = fields(spark, sf_dir, ["10u", "10v"])
-    return stride(wind, 3).select("variable", "valid_time", "lat", "lon", "value")
+    wind = select_variables(read_table(spark, sf_dir, "grid_values"), ["10u", "10v"])
+    return clean_fields(stride(wind, 3)).select("variable", "valid_time", "lat", "lon", "value")
 
 
 def cumulative_precipitation_mm(spark: SparkSession, sf_dir: str) -> DataFrame:

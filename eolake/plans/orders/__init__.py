@@ -35,5 +35,5 @@ def order_timeouts_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_value_total(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per order, a JSON value map (events per product) and its total."""
+    """JSON maps of order id to number of events, with the total of each and of all."""
     return order_value_maps(read_table(spark, sf_dir, "order_events"))

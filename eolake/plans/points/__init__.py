@@ -17,7 +17,7 @@ def series_rows(coverages: DataFrame) -> DataFrame:
     n = F.least(F.size("t_values"), F.size("values"))
     pairs = F.arrays_zip(F.slice("t_values", 1, n).alias("t"), F.slice("values", 1, n).alias("v"))
     exploded = coverages.select("*", F.posexplode(pairs).alias("i", "p"))
-    time = F.to_timestamp(F.col("p.t"), "yyyy-MM-dd'T'HH:mm:ssXXX").cast("timestamp_ntz")
+    time = F.try_to_timestamp(F.col("p.t"), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).cast("timestamp_ntz")
     return exploded.withColumn("time", time).withColumn("value_k", nan_to_null(F.col("p.v"))).drop("p")
 
 
@@ -32,6 +32,21 @@ def point_series_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def concat_point_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Temperature series of the two most requested locations, stacked for comparison.
+
+    Repeated requests repeat their rows; ties between locations go to the first name.
+    """
+    temps = read_table(spark, sf_dir, "point_series").filter(F.col("parameter") == "avg_t")
+    temps = temps.withColumn("city", F.lower(F.trim("location"))).filter(F.col("city").isNotNull())
+    top = temps.groupBy("city").agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), "city").limit(2)
+    rows = series_rows(temps.join(F.broadcast(top.select("city")), on="city"))
+    return rows.select(
+        "city", "time", "value_k", kelvin_to_celsius("value_k").alias("value_c"),
+        F.year("time").alias("year"), F.month("time").alias("month"),
+    )
+
+
 def point_climatology_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly mean temperature in Celsius per location across all years and repeated requests."""
     temps = read_table(spark, sf_dir, "point_series").filter(F.col("parameter") == "avg_t")

@@ -12,6 +12,7 @@ from eolake.operators.uploads import (
     folder_configs,
     item_files,
     item_folders as folders_of,
+    json_string,
     missing_configs,
     parse_item_names,
 )
@@ -84,60 +85,79 @@ def item_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return name_errors.unionByName(asset_errors).unionByName(config_errors).unionByName(missing)
 
 
-def build_item_catalogue(spark: SparkSession, sf_dir: str, today: str = "2024-12-31") -> DataFrame:
-    """Validated STAC item documents, one per accepted item folder, written as JSON per collection.
+def build_item_catalogue(spark: SparkSession, sf_dir: str, today: str | None = None) -> DataFrame:
+    """STAC item documents, one per accepted item folder, written per collection and returned as read back.
 
-    Properties are the suffix properties and interval times, overwritten by the config's
-    properties; bbox and geometry come from the config; assets are sorted by key; links point to
-    the item itself and its collection.  Refused folders are left out (see `item_quarantine`).
-    The documents are written under the session's shared folder and returned as read back.
+    Properties are the suffix properties and times, overwritten by the config's properties, which
+    keep their JSON types and nulls; bbox and geometry come from the config.  Folders of collections
+    without date levels need no time in their name: they are dated by the collection's override, a
+    time in the name, a year as the name, or else `today` (yyyy-MM-dd, by default the current day).
+    Other refused folders are left out (see `item_quarantine`).
     """
     f = files(spark, sf_dir)
     configs = folder_configs(f)
-    parsed = parse_item_names(configs)
-    refused = item_quarantine(spark, sf_dir).select("collection_id", "folder").distinct()
-    accepted = parsed.join(refused, on=["collection_id", "folder"], how="left_anti")
-    item_assets = assets(f).filter(F.col("error").isNull()).groupBy("collection_id", "folder").agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("asset_key").alias("key"), F.col("href"), F.col("media_type").alias("type"),
-            F.array(F.col("role")).alias("roles"),
-        ))).alias("assets")
+    undated = F.col("level") == "NONE"
+    parsed = parse_item_names(configs).filter(F.col("error").isNull() | undated)
+    refused = item_quarantine(spark, sf_dir).filter(~F.col("reason").startswith("name:"))
+    accepted = parsed.join(refused.select("collection_id", "folder").distinct(), on=["collection_id", "folder"], how="left_anti")
+    asset = F.struct(F.col("href"), F.col("media_type").alias("type"), F.array("role").alias("roles"))
+    item_assets = assets(f).groupBy("collection_id", "folder").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("asset_key", asset)))).alias("assets")
     )
-    docs = accepted.join(item_assets, on=["collection_id", "folder"], how="left")
-    cfg_props = F.from_json("config_text", "struct<properties:map<string,string>>").properties
-    bbox = F.from_json("config_text", "struct<bbox:array<double>>").bbox
+    documents = item_documents(accepted.join(item_assets, on=["collection_id", "folder"], how="left"), today)
+    target = work_dir(spark, "item_documents", sf_dir)
+    # Static mode also removes the documents of collections that are gone.
+    writer = documents.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("collection_id").parquet(target)
+    return spark.read.parquet(target).select("collection_id", "item_id", "datetime", "bbox", "properties", "assets", "document")
+
+
+def item_documents(items: DataFrame, today: str | None = None) -> DataFrame:
+    """The STAC document of each parsed item folder with its assets (a map by asset key)."""
+    undated = F.col("level") == "NONE"
+    prefix = F.concat("collection_id", F.lit("_"))
+    named = F.when(F.col("folder").startswith(prefix), F.col("folder")).otherwise(F.concat(prefix, "folder"))
+    override = F.try_to_timestamp("item_date_override", F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz")
+    year = F.when(F.col("folder").rlike("^[0-9]{4}$"), F.try_to_timestamp("folder", F.lit("yyyy")).cast("timestamp_ntz"))
+    day = (F.current_date() if today is None else F.lit(today)).cast("timestamp_ntz")
+    fallback = F.when(F.col("start_datetime").isNull(), F.coalesce(year, day))
+    when = F.coalesce(F.when(undated, override), "datetime", fallback)
 
     def iso(c):
         return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
-    times = F.map_from_arrays(
-        F.array(F.lit("start_datetime"), F.lit("end_datetime")), F.array(iso("start_datetime"), iso("end_datetime"))
-    )
-    cfg_map = F.coalesce(cfg_props, F.create_map().cast("map<string,string>"))
-    props = F.map_filter(_overlay(_overlay(F.col("properties"), times), cfg_map), lambda k, v: v.isNotNull())
-    override = F.try_to_timestamp(F.col("item_date_override"), F.lit("yyyyMMdd'T'HHmmss"))
-    when = F.coalesce("datetime", "start_datetime", override, F.lit(today).cast("timestamp_ntz"))
-    out = docs.select(
-        "collection_id", "item_id",
-        F.when(F.col("datetime").isNotNull() | F.col("start_datetime").isNull(), iso(when)).alias("datetime"),
-        bbox.alias("bbox"),
-        F.when(bbox.isNotNull(), F.struct(F.lit("Polygon").alias("type"), F.array(bbox_ring(bbox)).alias("coordinates"))).alias("geometry"),
-        props.alias("properties"),
-        F.coalesce("assets", F.array()).alias("assets"),
-        F.array(
-            F.struct(F.lit("self").alias("rel"), F.concat_ws("/", F.lit(CATALOGUE_ROOT), F.lit("collections"), "collection_id", F.lit("items"), "item_id").alias("href")),
-            F.struct(F.lit("collection").alias("rel"), F.concat_ws("/", F.lit(CATALOGUE_ROOT), F.lit("collections"), "collection_id").alias("href")),
-        ).alias("links"),
+    def variants(c):
+        return F.transform_values(c, lambda _, v: F.parse_json(F.coalesce(json_string(v), F.lit("null"))))
+
+    times = F.create_map(F.lit("datetime"), iso(when))
+    interval = F.create_map(F.lit("start_datetime"), iso("start_datetime"), F.lit("end_datetime"), iso("end_datetime"))
+    times = F.when(F.col("start_datetime").isNull(), times).otherwise(F.map_concat(times, interval))
+    suffixes = F.coalesce("properties", F.create_map().cast("map<string,string>"))
+    config = F.from_json("config_text", "struct<bbox:array<double>,properties:map<string,variant>>")
+    own = variants(_overlay(suffixes, times))
+    properties = F.when(config.properties.isNull(), own).otherwise(_overlay(own, config.properties))
+    ring = F.struct(F.lit("Polygon").alias("type"), F.array(bbox_ring(F.col("bbox"))).alias("coordinates"))
+    geometry = F.parse_json(F.coalesce(F.when(F.col("bbox").isNotNull(), F.to_json(ring)), F.lit("null")))
+    collection = F.concat_ws("/", F.lit(CATALOGUE_ROOT), F.lit("collections"), "collection_id")
+
+    def link(rel: str, href):
+        return F.struct(F.lit(rel).alias("rel"), href.alias("href"), F.lit("application/json").alias("type"))
+
+    out = items.select(
+        "collection_id",
+        F.coalesce("item_id", named).alias("item_id"),
+        iso(when).alias("datetime"),
+        config.bbox.alias("bbox"),
+        properties.alias("properties"),
+        F.coalesce("assets", F.create_map().cast("map<string,struct<href:string,type:string,roles:array<string>>>")).alias("assets"),
     )
-    doc = F.to_json(F.struct(
-        F.lit("Feature").alias("type"), F.lit("1.0.0").alias("stac_version"), F.col("item_id").alias("id"),
-        F.col("collection_id").alias("collection"), "geometry", "bbox", "properties", "links", "assets",
-        F.col("datetime"),
+    document = F.to_json(F.struct(
+        F.lit("Feature").alias("type"), F.lit("1.0.0").alias("stac_version"), F.array().cast("array<string>").alias("stac_extensions"),
+        F.col("item_id").alias("id"), F.col("collection_id").alias("collection"), geometry.alias("geometry"), "bbox", "properties",
+        F.array(link("collection", collection), link("self", F.concat_ws("/", collection, F.lit("items"), "item_id"))).alias("links"),
+        "assets",
     ))
-    documents = out.withColumn("document", doc)
-    target = work_dir(spark, "item_documents", sf_dir)
-    documents.write.mode("overwrite").partitionBy("collection_id").parquet(target)
-    return spark.read.parquet(target).select("collection_id", "item_id", "datetime", "bbox", "properties", "assets", "document")
+    return out.withColumn("document", document).withColumn("properties", F.to_json("properties"))
 
 
 def _overlay(base, top):

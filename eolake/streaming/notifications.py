@@ -39,24 +39,21 @@ def notification_listener(
     start: str = "2024-06-10",
     end: str = "2024-06-20",
     callback: Callable[[DataFrame], DataFrame] = reformat_date,
-    dedupe_delay: str = "30 days",
 ) -> DataFrame:
     """Messages matching one listener request dated within [start, end], each handed on once.
 
     `callback` receives every micro-batch of matching messages as a DataFrame (a vectorised
     callback: one call per batch covering each message once) and returns what is handed on.
-    Re-deliveries of a msg_id are dropped within `dedupe_delay` of its receipt time.
+    Re-deliveries of a msg_id are dropped however late they come.
     """
     request = request or {"class": "d1", "expver": "0001", "stream": "oper", "type": "fc", "levtype": "sfc"}
-    root = work_dir(spark, "notification_listener", data_dir, repr(sorted(request.items())), start, end)
+    root = work_dir(spark, "notification_messages", data_dir, repr(sorted(request.items())), start, end)
     msgs = stream_table(spark, data_dir, "notifications")
     day = parse_day(F.col("date"))
     kept = (
         msgs.withColumn("day", day)
         .filter(request_matches(request) & F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        .withColumn("ts", F.col("received_at").cast("timestamp"))
-        .withWatermark("ts", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["msg_id"])
+        .dropDuplicates(["msg_id"])
     )
     run_available(kept, "notification_listener", f"{root}/checkpoint", batch_writer(f"{root}/rows", callback))
     rows = read_batches(spark, f"{root}/rows", HANDED_ON_SCHEMA)

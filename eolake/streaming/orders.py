@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, IntegerType
 
-from eolake.operators.orders import TERMINAL_STATUSES, latest_status_aggs, normalise_status
+from eolake.operators.orders import latest_status_aggs, normalise_status, silent_sessions
 from eolake.session import work_dir
 from eolake.sources import stream_table
 from eolake.streaming.sinks import batch_writer, newest_per_key, read_batches, run_available
@@ -16,28 +16,23 @@ STATUS_SCHEMA = StructType([
     StructField("status", StringType()), StructField("last_time", TimestampNTZType()),
     StructField("n_events", LongType()), StructField("batch", IntegerType()),
 ])
-TIMEOUT_SCHEMA = StructType([
-    StructField("product_id", StringType()), StructField("order_id", StringType()),
-    StructField("session_start", TimestampNTZType()), StructField("last_time", TimestampNTZType()),
-    StructField("status", StringType()), StructField("batch", IntegerType()),
+EVENT_SCHEMA = StructType([
+    StructField("event_id", LongType()), StructField("product_id", StringType()),
+    StructField("order_id", StringType()), StructField("status", StringType()),
+    StructField("event_time", TimestampNTZType()), StructField("batch", IntegerType()),
 ])
 
 
-def _events(spark: SparkSession, data_dir: str, dedupe_delay: str) -> DataFrame:
-    """Status events with an event-time column the watermark accepts, exact copies dropped."""
-    ev = stream_table(spark, data_dir, "order_events")
-    ev = ev.withColumn("ts", F.col("event_time").cast("timestamp")).withColumn("status", normalise_status("status"))
-    return ev.withWatermark("ts", dedupe_delay).dropDuplicatesWithinWatermark(["event_id"])
-
-
-def product_status_stream(spark: SparkSession, data_dir: str, dedupe_delay: str = "1 day") -> DataFrame:
+def product_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest status of every product from the event stream; return the current table.
 
     Per-product state (newest event by time then id, event count) lives in the stream's state store
-    and survives restarts through the checkpoint; changed rows are emitted in update mode.
+    and survives restarts through the checkpoint; changed rows are emitted in update mode.  No
+    watermark is set, so an event counts however late it arrives.
     """
-    root = work_dir(spark, "product_status", data_dir)
-    ev = _events(spark, data_dir, dedupe_delay)
+    root = work_dir(spark, "latest_product_status", data_dir)
+    ev = stream_table(spark, data_dir, "order_events").withColumn("status", normalise_status("status"))
+    ev = ev.dropDuplicates(["event_id"])
     agg = ev.groupBy("product_id").agg(*latest_status_aggs(), F.count("*").alias("n_events"))
     out = agg.select(
         "product_id", F.col("_latest.order_id").alias("order_id"), F.col("_latest.status").alias("status"),
@@ -50,25 +45,16 @@ def product_status_stream(spark: SparkSession, data_dir: str, dedupe_delay: str
     return newest_per_key(rows, ["product_id"])
 
 
-def order_timeouts(spark: SparkSession, data_dir: str, gap: str = "300 seconds") -> DataFrame:
-    """Products whose feed went silent for `gap` while not in a terminal status.
+def order_timeouts(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Products whose feed went silent for `gap_seconds` while not in a terminal status.
 
-    Session windows per product close once the watermark (the greatest event time seen) passes the
-    session's last event plus the gap; only closed sessions are emitted (append mode).
+    The stream adds each event to a stored table once; silent sessions are read from that table, so
+    an event that arrives late still joins, extends or splits the sessions it belongs to.
     """
-    root = work_dir(spark, "order_timeouts", data_dir)
-    ev = _events(spark, data_dir, "0 seconds")
-    sessions = ev.groupBy("product_id", F.session_window("ts", gap).alias("w")).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("last_time"),
-        F.max_by(F.struct("status", "order_id"), F.struct("event_time", "event_id")).alias("_last"),
-    )
-    out = sessions.filter(~F.col("_last.status").isin(TERMINAL_STATUSES)).select(
-        "product_id", F.col("_last.order_id").alias("order_id"), "session_start", "last_time",
-        F.col("_last.status").alias("status"),
-    )
-    run_available(out, "order_timeouts", f"{root}/checkpoint", batch_writer(f"{root}/rows"), "append")
-    rows = read_batches(spark, f"{root}/rows", TIMEOUT_SCHEMA)
-    if rows is None:
-        return spark.createDataFrame([], TIMEOUT_SCHEMA).drop("batch")
-    return rows.drop("batch")
+    root = work_dir(spark, "order_event_log", data_dir)
+    events = stream_table(spark, data_dir, "order_events").select(*[f.name for f in EVENT_SCHEMA if f.name != "batch"])
+    run_available(events, "order_timeouts", f"{root}/checkpoint", batch_writer(f"{root}/events"))
+    stored = read_batches(spark, f"{root}/events", EVENT_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], EVENT_SCHEMA)
+    return silent_sessions(stored, gap_seconds)
