@@ -14,16 +14,14 @@ CLEAN_SCHEMA = (
     "step_h int, base_time timestamp_ntz, value double, units string, ingested_at timestamp_ntz, day date"
 )
 EXPORT_SCHEMA = "variable string, level int, valid_time timestamp_ntz, y double, x double, value double, day date"
-# Files written per day folder: each day is spread over this many hash buckets of grid points so a
-# day never funnels through one task; raise it on large clusters to keep files near a few hundred MB.
-FILES_PER_DAY = 8
 
 
-def day_layout(df: DataFrame, files_per_day: int, point: tuple[str, str] = ("lat", "lon")) -> DataFrame:
-    """Rows arranged for a per-day write: spread over `files_per_day` tasks per day, each file
-    sorted by field, level and time so Parquet row-group statistics let readers skip other fields."""
-    bucket = F.pmod(F.xxhash64(*point), F.lit(files_per_day))
-    return df.repartition("day", bucket).sortWithinPartitions("day", "variable", "level", "valid_time")
+def day_layout(df: DataFrame) -> DataFrame:
+    """Rows arranged for a per-day write, each file sorted so that readers can skip other fields.
+
+    Adaptive execution splits a large day over several tasks and lets small days share one.
+    """
+    return df.hint("rebalance", F.col("day")).sortWithinPartitions("day", "variable", "level", "valid_time")
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -33,9 +31,7 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def merge_into_daily_table(
-    spark: SparkSession, deliveries: DataFrame, path: str, files_per_day: int = FILES_PER_DAY
-) -> DataFrame:
+def merge_into_daily_table(spark: SparkSession, deliveries: DataFrame, path: str) -> DataFrame:
     """Merge raw deliveries into the clean table at `path`, partitioned by day of valid_time.
 
     Only the days touched by the deliveries are read back, merged (latest `ingested_at` wins per
@@ -52,7 +48,7 @@ def merge_into_daily_table(
         fresh = fresh.unionByName(touched)
     merged = clean_fields(fresh).withColumn("day", F.to_date("valid_time")).checkpoint()
     (
-        day_layout(merged, files_per_day)
+        day_layout(merged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -61,7 +57,7 @@ def merge_into_daily_table(
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*FIELD_COLUMNS)
 
 
-def export_daily(cleaned: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> DataFrame:
+def export_daily(cleaned: DataFrame, path: str) -> DataFrame:
     """Write one output folder per calendar day of valid_time, axes renamed lat -> y, lon -> x.
 
     A re-run overwrites exactly the days it writes.  Returns the content read back from the output.
@@ -71,7 +67,7 @@ def export_daily(cleaned: DataFrame, path: str, files_per_day: int = FILES_PER_D
         F.to_date("valid_time").alias("day"),
     )
     (
-        day_layout(out, files_per_day, ("y", "x"))
+        day_layout(out)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -103,7 +99,7 @@ def upsert_items(spark: SparkSession, records: DataFrame, path: str, shards: int
         batch = batch.unionByName(existing.join(F.broadcast(touched), on="shard", how="left_semi"))
     merged = latest_items(batch).checkpoint()
     (
-        merged.repartition("shard")
+        merged.hint("rebalance", F.col("shard"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("shard")

@@ -7,8 +7,6 @@ reach the Parquet scan), cleans them to one current value per key, and computes
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from eolake.functions.values import (
 )
 from eolake.operators.fields import (
     bilinear_regrid,
-    bracket,
     bracket_by_bins,
     clean_fields,
     coarsen,
@@ -41,6 +38,7 @@ from eolake.operators.fields import (
     time_step,
 )
 from eolake.operators.ingest import export_daily, merge_into_daily_table
+from eolake.operators.mercator import web_mercator
 from eolake.session import work_dir
 from eolake.sources import read_table
 
@@ -50,8 +48,6 @@ REGION_RING = [(2.0, -20.0), (30.0, -20.0), (30.0, -8.0), (16.0, -2.0), (2.0, -8
 BOX = (0.0, -20.0, 36.0, 0.0)
 # Celsius class edges for temperature levels.
 TEMPERATURE_EDGES = [-10.0, 0.0, 10.0, 20.0, 30.0, 40.0]
-# Earth radius of the spherical Web Mercator projection, metres.
-MERCATOR_RADIUS = 6378137.0
 
 
 def fields(spark: SparkSession, sf_dir: str, variables: list[str]) -> DataFrame:
@@ -296,48 +292,8 @@ def mirrored_product_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reproject_web_mercator(
     spark: SparkSession, sf_dir: str, resolution_m: float = 500.0, fill: float = -9999.0
 ) -> DataFrame:
-    """Latest 2 m temperature field on a 500 m Web Mercator grid, bilinear, `fill` where no data.
-
-    Target cells cover the field's extent in projected metres; each target centre is projected back
-    to lon/lat, bracketed on the source axes and interpolated from its four corners.
-    """
-    t2m = time_step(fields(spark, sf_dir, ["2t"]), -1).drop("idx")
-    r = MERCATOR_RADIUS
-    extent = t2m.groupBy("variable", "valid_time").agg(
-        (F.lit(r) * F.radians(F.min("lon"))).alias("x0"), (F.lit(r) * F.radians(F.max("lon"))).alias("x1"),
-        (F.lit(r) * F.log(F.tan(F.lit(math.pi / 4) + F.radians(F.min("lat")) / 2))).alias("y0"),
-        (F.lit(r) * F.log(F.tan(F.lit(math.pi / 4) + F.radians(F.max("lat")) / 2))).alias("y1"),
-    )
-    res = float(resolution_m)
-    xs = extent.select(
-        "variable", "valid_time",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("x1") - F.col("x0")) / res).cast("int"))).alias("col"),
-        "x0",
-    ).select("variable", "valid_time", "col", (F.col("x0") + F.col("col") * res).alias("x"))
-    ys = extent.select(
-        "variable", "valid_time",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("y1") - F.col("y0")) / res).cast("int"))).alias("row"),
-        "y1",
-    ).select("variable", "valid_time", "row", (F.col("y1") - F.col("row") * res).alias("y"))
-    xs = xs.withColumn("t_lon", F.degrees(F.col("x") / r))
-    ys = ys.withColumn("t_lat", F.degrees(2 * F.atan(F.exp(F.col("y") / r)) - F.lit(math.pi / 2)))
-    by = ["variable", "valid_time"]
-    xb = bracket(t2m, "lon", xs, "t_lon", by, "lon0", "lon1")
-    yb = bracket(t2m, "lat", ys, "t_lat", by, "lat0", "lat1")
-    grid = yb.join(xb, on=by)
-    src = t2m.select(*by, "lat", "lon", "value")
-    for corner, (la, lo) in {"ll": ("lat0", "lon0"), "lh": ("lat0", "lon1"), "hl": ("lat1", "lon0"), "hh": ("lat1", "lon1")}.items():
-        c = src.select(*by, F.col("lat").alias(la), F.col("lon").alias(lo), F.col("value").alias(f"v_{corner}"))
-        grid = grid.join(c, on=[*by, la, lo], how="left")
-    wy = F.when(F.col("lat1") == F.col("lat0"), 0.0).otherwise((F.col("t_lat") - F.col("lat0")) / (F.col("lat1") - F.col("lat0")))
-    wx = F.when(F.col("lon1") == F.col("lon0"), 0.0).otherwise((F.col("t_lon") - F.col("lon0")) / (F.col("lon1") - F.col("lon0")))
-    value = (
-        F.col("v_ll") * (1 - wy) * (1 - wx) + F.col("v_lh") * (1 - wy) * wx
-        + F.col("v_hl") * wy * (1 - wx) + F.col("v_hh") * wy * wx
-    )
-    return grid.select(
-        "valid_time", "row", "col", "x", "y", F.coalesce(value, F.lit(float(fill))).alias("value")
-    )
+    """2 m temperature of every time step on a 500 m Web Mercator grid, bilinear, `fill` where no data."""
+    return web_mercator(fields(spark, sf_dir, ["2t"]), resolution_m, fill)
 
 
 def variable_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
