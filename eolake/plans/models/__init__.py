@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
+from pyspark.sql.utils import AnalysisException
 
 from eolake.operators.ml import (
     as_vector,
@@ -160,8 +161,9 @@ def _gbt_model(spark: SparkSession, sf_dir: str):
     path = work_dir(spark, "models/gbt_binary", sf_dir, params, f"{fp['n']}:{fp['h']}")
     try:
         return GBTClassificationModel.load(path), s
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     train = s.filter(F.col("part") == "train").withColumn("binary_label", F.col("binary_label").cast("double"))
     # At least GBT_MIN_LEAF rows per leaf: the leaf-size floor that common boosting libraries apply by
     # default (a minimum hessian weight per child); without it depth-8 trees memorise small sets.
