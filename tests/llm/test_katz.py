@@ -7,8 +7,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from eolake.llm import katz
 from eolake.llm.katz import discounts, score_texts
 
 
@@ -17,7 +19,10 @@ def tokens(text):
     return [*re.findall("[^\x20\x09-\x0d]+", lower), None]
 
 
-def test_scores_equal_direct_calculation(spark):
+@pytest.mark.parametrize("size", [katz.BLOCK_TOKENS, 50])
+def test_scores_equal_direct_calculation(spark, monkeypatch, size):
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", size)
+    monkeypatch.setattr(katz, "RANGE_KEYS", size)
     rng = random.Random(6)
     words = [f"W{i}" for i in range(30)]
     docs = [(i, " ".join(rng.choices(words, [1 / (k + 1) for k in range(30)], k=rng.randrange(60)))) for i in range(80)]
