@@ -83,7 +83,7 @@ class Block:
         place = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
         cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(keys)]
         rows = [
-            {"range": int(place[a]), "block": self.number, "keys": pack_sorted(keys[a:b]), "numbers": pack(numbers[a:b])}
+            {"range": int(place[a]), "block": self.number, "keys": pack_sorted(keys[a:b]), "numbers": pack(numbers[a:b].astype(np.int64))}
             for a, b in zip(cuts, cuts[1:])
         ]
         types = [("range", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("numbers", pa.binary())]
@@ -135,24 +135,28 @@ def _blocks(docs: DataFrame) -> DataFrame:
     )
 
 
-def _answer(questions: DataFrame) -> DataFrame:
-    """Add up the numbers of each key over all blocks.
+def _answer(questions: DataFrame, wanted: bool = False) -> DataFrame:
+    """Add up the whole numbers of each key over all blocks.
 
     Every question gets a row of sums per key, and a last number that is 1 in the first block that has the
-    key.  One row of each range tells how many keys have a first sum of 0, 1, 2 and so on.
+    key.  With `wanted`, the first number of a question says whether the block needs the sums of that key;
+    the others stay 0, which takes no room.  One row of each range tells how many keys have a first sum of 0, 1, 2 and so on.
     """
 
     def add(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         keys = [unpack_sorted(x.as_py()) for x in table["keys"]]
-        numbers = [unpack(x.as_py(), np.float64).reshape(len(k), -1) for k, x in zip(keys, table["numbers"])]
+        numbers = [unpack(x.as_py(), np.int64).reshape(len(k), -1) for k, x in zip(keys, table["numbers"])]
         known, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        sums = [np.bincount(place, column, len(known)) for column in np.concatenate(numbers).T]
-        owner = np.zeros(len(place))
+        numbers = np.concatenate(numbers)
+        sums = [np.bincount(place, column, len(known)).astype(np.int64) for column in numbers.T]
+        owner = np.zeros(len(place), dtype=np.int64)
         owner[first] = 1
         rows = np.column_stack([*(x[place] for x in sums), owner])
+        if wanted:
+            rows[numbers[:, 0] == 0] = 0
         parts = np.split(rows, np.cumsum([len(k) for k in keys])[:-1])
-        kinds = np.bincount(np.minimum(sums[0], DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
+        kinds = np.bincount(np.minimum(sums[0], DISCOUNTED + 2), minlength=DISCOUNTED + 3)
         return pa.table({
             "range": table["range"],
             "block": table["block"],
@@ -173,7 +177,7 @@ def _read(answers: pa.Table, about: str, columns: int) -> np.ndarray:
     """All sums that a block got about its words, pairs or contexts, one array per number."""
     rows = [row for row in answers.select(["about", "range", "sums"]).to_pylist() if row["about"] == about]
     rows.sort(key=lambda row: row["range"])
-    return np.concatenate([unpack(row["sums"], np.float64) for row in rows]).reshape(-1, columns).T
+    return np.concatenate([unpack(row["sums"], np.int64) for row in rows]).reshape(-1, columns).T
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,29 +209,30 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     pairs = _answer(packed.mapInArrow(count_pairs, QUESTION)).checkpoint()
     distinct = sum(keys for times, keys in _kinds(words).items() if times)
     factor = np.array([0, *discounts(_kinds(pairs)), 1])
+    freed = (1 - factor[1:-1]) * np.arange(1, DISCOUNTED + 1)
 
-    def chances(block: Block, answers: pa.Table) -> tuple[np.ndarray, ...]:
-        """Count and probability of each word; discounted count of each pair, and whether this block is its first."""
+    def sum_contexts(left: pa.Table, answers: pa.Table) -> pa.Table:
+        """For each context: is it needed, the counts of words seen there plus one each, and pairs seen 1 to 5 times."""
+        block = Block(left.drop_columns("ids").to_pylist()[0])
         known, _ = _read(answers, "words", 2)
         times, owner = _read(answers, "pairs", 2)
-        kept = times * factor[np.minimum(times, DISCOUNTED + 1).astype(np.int64)]
-        return known, (known + 1) / (total + distinct + 1), kept, owner
-
-    def sum_contexts(left: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(left.to_pylist()[0])
-        _, single, kept, owner = chances(block, answers)
-        own = np.flatnonzero((owner > 0) & (kept > 0))
-        context, word = block.contexts[block.first[own]], block.tokens[block.first[own]]
-        sums = [np.bincount(context, x, len(block.words)) for x in (kept[own], single[word])]
+        context, word = block.contexts[block.first], block.tokens[block.first]
+        count = lambda chosen, weights=None: np.bincount(context[chosen], weights, len(block.words))
+        own = (owner > 0) & (times > 0)
+        sums = [count(times == 0) > 0, count(own, known[word[own]] + 1)]
+        sums += [count(own & (times == r)) for r in range(1, DISCOUNTED + 1)]
         return pa.Table.from_batches([block.ask(block.words, np.column_stack(sums), word_ranges)])
 
     def score(left: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(left.drop_columns("ids").to_pylist()[0])
-        known, single, kept, _ = chances(block, answers)
-        used, lower, _ = _read(answers, "contexts", 3)
-        backoff = (1 - used / (known + 1)) / (1 - lower)
+        known, _ = _read(answers, "words", 2)
+        times, _ = _read(answers, "pairs", 2)
+        _, lower, *rare, _ = _read(answers, "contexts", DISCOUNTED + 3)
+        single = (known + 1) / (total + distinct + 1)
+        backoff = (1 + freed @ np.array(rare)) / (known + 1) / (1 - lower / (total + distinct + 1))
         context, word = block.contexts[block.first], block.tokens[block.first]
-        seen = np.where(kept > 0, kept / (known[context] + 1), backoff[context] * single[word])
+        kept = times * factor[np.minimum(times, DISCOUNTED + 1)]
+        seen = np.where(times > 0, kept / (known[context] + 1), backoff[context] * single[word])
         starts = np.cumsum(block.lengths) - block.lengths
         each = lambda values: np.add.reduceat(values, starts)
         return pa.table({
@@ -242,10 +247,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     tag = lambda answers, about: answers.select(F.lit(about).alias("about"), "range", "block", "sums")
     counts = tag(words, "words").union(tag(pairs, "pairs"))
-    sums = packed.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(sum_contexts, QUESTION)
-    answers = counts.union(tag(_answer(sums), "contexts"))
+    # Both steps deal the blocks alike, so Spark shuffles them once.
+    dealt = blocks.groupBy("block")
+    sums = dealt.cogroup(counts.groupBy("block")).applyInArrow(sum_contexts, QUESTION)
+    answers = counts.union(tag(_answer(sums, wanted=True), "contexts"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return blocks.select("ids", *packed.columns).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return dealt.cogroup(answers.groupBy("block")).applyInArrow(
         score,
         f"doc_id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
