@@ -57,6 +57,7 @@ def unpack(data: bytes, dtype: type) -> np.ndarray:
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
+    """Compress hashes by their differences, which are small where they are in order; any order is kept."""
     return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
@@ -69,8 +70,10 @@ class Block:
 
     def __init__(self, row: dict):
         self.number = row["block"]
-        self.words = unpack_sorted(row["words"])
-        self.tokens = unpack(row["tokens"], np.int32)
+        by_frequency = unpack_sorted(row["words"])
+        order = np.argsort(by_frequency)
+        self.words = by_frequency[order]
+        self.tokens = np.argsort(order)[unpack(row["tokens"], np.int32)]
         self.lengths = np.array(row["lengths"])
         self.trains = np.repeat(np.array(row["training"], dtype=bool), self.lengths)
         # The end of one text is the context of the next one's first token.
@@ -83,7 +86,7 @@ class Block:
         place = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
         cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(keys)]
         rows = [
-            {"range": int(place[a]), "block": self.number, "keys": pack_sorted(keys[a:b]), "numbers": pack(numbers[a:b].astype(np.int64))}
+            {"range": int(place[a]), "block": self.number, "keys": pack_sorted(keys[a:b]), "numbers": pack(numbers[a:b].T.astype(np.int64))}
             for a, b in zip(cuts, cuts[1:])
         ]
         types = [("range", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("numbers", pa.binary())]
@@ -95,7 +98,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
     def block(number: int, held: list[tuple]) -> pa.RecordBatch:
         ids, training, lengths, hashes = zip(*held)
-        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+        words, tokens, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which compress better.
+        order = np.argsort(-times, kind="stable")
+        tokens = np.argsort(order)[tokens]
         trains = np.repeat(pa.concat_arrays(training).to_numpy(zero_copy_only=False).astype(bool), np.concatenate(lengths))
         whole = lambda parts: pa.ListArray.from_arrays([0, sum(map(len, parts))], pa.concat_arrays(parts))
         columns = {
@@ -103,7 +109,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             "ids": whole(ids),
             "training": whole(training),
             "lengths": whole([pa.array(x) for x in lengths]),
-            "words": pa.array([pack_sorted(words)]),
+            "words": pa.array([pack_sorted(words[order])]),
             "tokens": pa.array([pack(tokens.astype(np.int32))]),
             "n_words": pa.array([len(words)]),
             "n_tokens": pa.array([len(tokens)]),
@@ -146,7 +152,7 @@ def _answer(questions: DataFrame, wanted: bool = False) -> DataFrame:
     def add(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         keys = [unpack_sorted(x.as_py()) for x in table["keys"]]
-        numbers = [unpack(x.as_py(), np.int64).reshape(len(k), -1) for k, x in zip(keys, table["numbers"])]
+        numbers = [unpack(x.as_py(), np.int64).reshape(-1, len(k)).T for k, x in zip(keys, table["numbers"])]
         known, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         numbers = np.concatenate(numbers)
         sums = [np.bincount(place, column, len(known)).astype(np.int64) for column in numbers.T]
@@ -160,7 +166,7 @@ def _answer(questions: DataFrame, wanted: bool = False) -> DataFrame:
         return pa.table({
             "range": table["range"],
             "block": table["block"],
-            "sums": pa.array([pack(x) for x in parts], pa.binary()),
+            "sums": pa.array([pack(x.T) for x in parts], pa.binary()),
             "kinds": pa.array([kinds.tolist()] + [None] * (len(parts) - 1), pa.list_(pa.int64())),
         })
 
@@ -177,7 +183,7 @@ def _read(answers: pa.Table, about: str, columns: int) -> np.ndarray:
     """All sums that a block got about its words, pairs or contexts, one array per number."""
     rows = [row for row in answers.select(["about", "range", "sums"]).to_pylist() if row["about"] == about]
     rows.sort(key=lambda row: row["range"])
-    return np.concatenate([unpack(row["sums"], np.int64) for row in rows]).reshape(-1, columns).T
+    return np.concatenate([unpack(row["sums"], np.int64).reshape(columns, -1) for row in rows], axis=1)
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
