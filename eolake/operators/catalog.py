@@ -117,6 +117,56 @@ def ranked(df: DataFrame, order: Sequence[Column], n: int, rank: str = "rank") -
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def numbered(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
+    """All rows with their place (from 1) in `order`, sorted and numbered in parallel.
+
+    The sorted rows are checkpointed, so that a lost executor can't change which rows a partition
+    holds; only the row count of each partition is then needed to number them.
+    """
+    rows = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33).alias("_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(part).agg(F.count("*").alias("_n"))
+    starts = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    placed = rows.withColumn("_part", part).join(F.broadcast(starts), on="_part")
+    within = F.col("_at") - F.shiftleft("_part", 33)
+    return placed.withColumn(position, F.col("_start") + within + 1).drop("_at", "_part", "_start")
+
+
+def search(
+    items: DataFrame,
+    ids: Sequence[str] | None = None,
+    collections: Sequence[str] | None = None,
+    dates: str | None = None,
+    box: tuple[float, float, float, float] | None = None,
+    ring: Sequence[tuple[float, float]] | None = None,
+    where: Sequence[Column] = (),
+    order: Sequence[Column] = (),
+    limit: int | None = None,
+) -> DataFrame:
+    """Items that meet every stated condition, with their `position` in `order` (ties by item_id).
+
+    `dates` is an interval text such as '2024-03-01T00:00:00Z/..', `box` is [west, south, east, north],
+    `ring` a closed polygon of (lon, lat), and `where` holds conditions on properties.  What is not
+    stated does not restrict; an empty list of ids or collections matches nothing.
+    """
+    conditions = list(where)
+    if ids is not None:
+        conditions.append(F.col("item_id").isin(list(ids)))
+    if collections is not None:
+        conditions.append(F.col("collection").isin(list(collections)))
+    if dates is not None:
+        conditions.append(span_overlaps(*parse_interval(dates)))
+    if box is not None:
+        conditions.append(bbox_matches(*box))
+    if ring is not None:
+        conditions.append(intersects_polygon(ring))
+    for condition in conditions:
+        items = items.filter(condition)
+    order = [*order, F.col("item_id").asc()]
+    return numbered(items, order) if limit is None else numbered(items.orderBy(*order).limit(limit), order)
+
+
 def page(df: DataFrame, order: Sequence[Column], number: int, size: int) -> DataFrame:
     """Page `number` (from 1) of `size` rows in `order`, with the 1-based overall position."""
     skip = (number - 1) * size

@@ -6,10 +6,10 @@ each job is one DataFrame plan in which Catalyst merges and pushes the predicate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eolake.functions.geometry import bbox_ring
+from eolake.functions.geometry import bbox_ring, point_in_ring_column
 from eolake.functions.values import ts
 from eolake.operators.catalog import (
     bbox_matches,
@@ -17,6 +17,7 @@ from eolake.operators.catalog import (
     contains_polygon,
     facets,
     first_link,
+    footprint,
     intersects_polygon,
     item_time,
     largest_collections,
@@ -27,6 +28,7 @@ from eolake.operators.catalog import (
     property_equals,
     property_value,
     ranked,
+    search,
     span_overlaps,
     text_match,
 )
@@ -46,6 +48,8 @@ QUERY_BOX = (10.0, -15.0, 20.0, -5.0)
 SEARCH_BOX = (0.0, -20.0, 36.0, 0.0)
 QUERY_TRIANGLE = [(10.0, -15.0), (20.0, -15.0), (15.0, -5.0), (10.0, -15.0)]
 QUERY_SQUARE = [(5.0, -10.0), (5.2, -10.0), (5.2, -9.8), (5.0, -9.8), (5.0, -10.0)]
+# Collection of the search for clear scenes.
+OPTICAL_COLLECTION = "EO.OPTA.DAT.OPTICAL_MSI.L2A"
 # Free-text queries over collections: alternatives, required terms, a quoted phrase.
 TEXT_QUERIES = ["radar,ocean", "climate AND level 2", '"optical multispectral"']
 
@@ -300,3 +304,54 @@ def item_links_with_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest.join(colls, on="collection", how="left").select(
         "item_id", "collection", "collection_title", "license", "self_href", "collection_href"
     )
+
+
+def search_by_request(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All hits of three search requests: by ids, by area with dates and tier, and clear optical scenes."""
+    latest = items(spark, sf_dir)
+    ends = read_table(spark, sf_dir, "catalog_items").agg(F.min("item_id"), F.max("item_id")).first()
+    requests = {
+        "ids": search(latest, ids=[x for x in ends if x is not None]),
+        "area": search(
+            latest, dates="2024-03-01T00:00:00Z/..", ring=QUERY_TRIANGLE,
+            where=[F.col("storage_tier").isin("online", "nearline")], order=[item_time().desc_nulls_last()],
+        ),
+        "clear": search(
+            latest, collections=[OPTICAL_COLLECTION], where=[compare("cloud_cover", "lt", 20)],
+            order=[F.col("cloud_cover").asc_nulls_last()],
+        ),
+    }
+    hits = [found.select(F.lit(name).alias("request"), "position", "item_id", "collection") for name, found in requests.items()]
+    return hits[0].union(hits[1]).union(hits[2])
+
+
+def site_clear_scene_gaps(spark: SparkSession, sf_dir: str, cloud_below: float = 20, cell: float = 5.0) -> DataFrame:
+    """For every monitoring site, the nearly cloud-free scenes that cover it and the longest time without one.
+
+    Sites and scenes meet in cells of `cell` degrees, so only scenes near a site are tested against it.
+    """
+    sites = read_table(spark, sf_dir, "point_series").select(
+        F.lower(F.trim("location")).alias("location"), "lat", "lon"
+    ).distinct()
+    scenes = items(spark, sf_dir).filter((F.col("cloud_cover") < cloud_below) & item_time().isNotNull())
+    scenes = scenes.select(item_time().alias("time"), footprint().alias("ring")).filter(F.col("ring").isNotNull())
+    cell_of = lambda x: F.floor(x / cell)
+    reach = lambda axis: F.transform("ring", lambda p: cell_of(F.get(p, F.lit(axis))))
+    cells = lambda axis: F.explode(F.sequence(F.array_min(reach(axis)), F.array_max(reach(axis))))
+    scenes = scenes.withColumn("_x", cells(0)).withColumn("_y", cells(1))
+    placed = sites.withColumn("_x", cell_of(F.col("lon"))).withColumn("_y", cell_of(F.col("lat")))
+    covered = placed.join(scenes, on=["_x", "_y"]).filter(point_in_ring_column(F.col("lon"), F.col("lat"), F.col("ring")))
+    site = ["location", "lat", "lon"]
+    seconds = F.unix_micros(F.col("time").cast("timestamp")) / 1e6
+    gap = (seconds - F.lag(seconds).over(Window.partitionBy(*site).orderBy("time"))) / 86400
+    found = covered.select(*site, "time", gap.alias("gap")).groupBy(*site).agg(
+        F.count("*").alias("n_scenes"), F.min("time").alias("first_scene"), F.max("time").alias("last_scene"),
+        F.max("gap").alias("longest_gap_days"),
+    )
+    same = F.lit(True)
+    for name in site:
+        same = same & F.col(f"s.{name}").eqNullSafe(F.col(f"f.{name}"))
+    return sites.alias("s").join(found.alias("f"), same, "left").select(
+        "s.location", "s.lat", "s.lon", F.coalesce("n_scenes", F.lit(0)).alias("n_scenes"),
+        "first_scene", "last_scene", "longest_gap_days",
+    )

@@ -324,3 +324,21 @@ def variable_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return base.join(lat_step, on=key).join(t_step, on=key).select(
         *key, "units", "levels", "first_time", "last_time", F.round("lat_step_deg", 6).alias("lat_step_deg"), "time_step_h"
     )
+
+
+def daily_weather_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily weather per grid point: temperature range and mean, rain and strongest wind.
+
+    Values are first brought together per point and time, where the two wind components meet.
+    """
+    clean = fields(spark, sf_dir, ["2t", "tp", "10u", "10v"])
+    of = lambda name: F.when(F.col("variable") == name, F.col("value"))
+    times = clean.groupBy("lat", "lon", "valid_time").agg(
+        F.max(of("2t")).alias("t"), F.max(of("tp")).alias("rain"), F.max(of("10u")).alias("u"), F.max(of("10v")).alias("v")
+    )
+    celsius = kelvin_to_celsius("t")
+    last_rain = F.max(F.when(F.col("rain").isNotNull(), F.struct("valid_time", "rain")))
+    return times.groupBy(F.to_date("valid_time").alias("day"), "lat", "lon").agg(
+        F.min(celsius).alias("t_min_c"), F.avg(celsius).alias("t_mean_c"), F.max(celsius).alias("t_max_c"),
+        F.count("t").alias("n_temps"), (last_rain["rain"] * 1000).alias("rain_mm"), F.max(F.hypot("u", "v")).alias("wind_max"),
+    )
