@@ -13,6 +13,7 @@ from eolake.operators.uploads import (
     item_files,
     item_folders as folders_of,
     json_string,
+    media_type,
     missing_configs,
     parse_item_names,
 )
@@ -200,3 +201,67 @@ def upload_plan(spark: SparkSession, sf_dir: str, overwrite: bool = False) -> Da
         return docs.withColumn("action", F.lit("upload"))
     stored = read_table(spark, sf_dir, "object_listing").select("key").distinct()
     return docs.join(stored, on="key", how="left_anti").withColumn("action", F.lit("upload"))
+
+
+def undated_records(files: DataFrame, build_day: str) -> DataFrame:
+    """A catalogue record per item folder of collections without date folders, refused ones with an `error`.
+
+    The date is the override of the folder's own config, else of the collection, else 1 January of a
+    year used as folder name, else `build_day` (yyyy-MM-dd).  Config properties become text: JSON null
+    is NULL and other values are JSON text.  A broken config or a file of unknown type refuses the folder.
+    """
+    files = files.filter(F.col("level") == "NONE")
+    listed = assets(files).groupBy("collection_id", "folder").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("asset_key", "href")))).alias("assets"),
+        F.array_join(F.sort_array(F.collect_set(F.when(F.col("error").isNotNull(), F.col("asset_key")))), ",").alias("unknown"),
+    )
+    folders = folder_configs(files).join(listed, on=["collection_id", "folder"], how="left")
+    text = F.col("config_text")
+    config = F.from_json(text, "struct<bbox:array<double>,properties:map<string,string>,item_date_override:string>")
+    time = lambda c: F.try_to_timestamp(c, F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz")
+    year = F.when(F.col("folder").rlike("^[0-9]{4}$"), F.col("folder").try_cast("int"))
+    new_year = F.when(year.between(1700, 2200), F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp_ntz"))
+    no_text = F.create_map().cast("map<string,string>")
+    prefixed = F.concat_ws("_", "collection_id", "folder")
+    error = F.when(text.isNotNull() & F.try_parse_json(text).isNull(), F.lit("config:invalid_json")).when(
+        F.col("unknown") != "", F.concat(F.lit("asset:media_type:"), "unknown")
+    )
+    return folders.select(
+        "collection_id", "folder",
+        F.when(F.expr("startswith(folder, collection_id)"), F.col("folder")).otherwise(prefixed).alias("item_id"),
+        F.coalesce(
+            time(config.item_date_override), time(F.col("item_date_override")), new_year, F.lit(build_day).cast("timestamp_ntz")
+        ).alias("datetime"),
+        config.bbox.alias("bbox"),
+        F.coalesce(config.properties, no_text).alias("properties"),
+        F.coalesce("assets", no_text).alias("assets"),
+        error.alias("error"),
+        "config_text",
+    )
+
+
+def undated_item_records(spark: SparkSession, sf_dir: str, build_day: str = "2025-01-01") -> DataFrame:
+    """Catalogue records of collections without date folders; also writes their STAC documents and the refused folders.
+
+    Documents and refusals (with the reason) go to the tables `undated_documents` and `undated_refused`
+    in the shared work folder.
+    """
+    records = undated_records(files(spark, sf_dir), build_day)
+    target = work_dir(spark, "undated_records", sf_dir, build_day)
+    records.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+    records = spark.read.parquet(target)
+    refused = records.filter(F.col("error").isNotNull()).select("collection_id", "folder", F.col("error").alias("reason"))
+    refused.write.mode("overwrite").parquet(work_dir(spark, "undated_refused", sf_dir, build_day))
+    kept = records.filter(F.col("error").isNull())
+    none = lambda kind: F.lit(None).cast(kind)
+    file = lambda key, href: F.struct(
+        href.alias("href"), media_type(key).alias("type"), F.array().cast("array<string>").alias("roles")
+    )
+    # The date is settled, so the documents take it as that of a dated folder.
+    dated = kept.withColumns({
+        "level": F.lit("DD"), "start_datetime": none("timestamp_ntz"), "end_datetime": none("timestamp_ntz"),
+        "item_date_override": none("string"), "properties": none("map<string,string>"),
+        "assets": F.transform_values("assets", file),
+    })
+    item_documents(dated).write.mode("overwrite").parquet(work_dir(spark, "undated_documents", sf_dir, build_day))
+    return kept.drop("error", "config_text")
