@@ -140,7 +140,7 @@ def search(
     dates: str | None = None,
     box: tuple[float, float, float, float] | None = None,
     ring: Sequence[tuple[float, float]] | None = None,
-    where: Sequence[Column] = (),
+    where: Sequence[Column | str] = (),
     order: Sequence[Column] = (),
     limit: int | None = None,
 ) -> DataFrame:
