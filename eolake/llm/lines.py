@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eolake.llm.packed import mix, text_slices
+from eolake.llm.packed import NOT_SPACE, mix, text_slices
 
 MAX_EDITS = 2
 MIN_BYTES = 24
@@ -93,7 +93,7 @@ def within(a: bytes, b: bytes, limit: int) -> bool:
 
 
 def _lines(column: pa.Array, min_bytes: int) -> Iterator[tuple]:
-    """Lines of at least `min_bytes` bytes of a text column: rows, line numbers, their bytes, and their sketches.
+    """Lines of a text column, of at least `min_bytes` bytes and not blank: rows, numbers, bytes and sketches.
 
     A sketch holds the parity of the counts of hashed bytes (low half) and of byte pairs (high half).
     """
@@ -104,7 +104,9 @@ def _lines(column: pa.Array, min_bytes: int) -> Iterator[tuple]:
         ends = np.sort(np.concatenate((breaks, offsets[1:] - 1)))
         text = np.searchsorted(offsets, starts, "right") - 1
         number = np.arange(len(starts)) - np.searchsorted(starts, offsets)[text]
-        long = np.flatnonzero(ends - starts >= min_bytes)
+        long = np.flatnonzero(ends - starts >= max(min_bytes, 1))
+        bounds = np.stack((starts[long], ends[long]), axis=1).ravel()
+        long = long[np.logical_or.reduceat(NOT_SPACE[data], bounds)[::2]] if len(long) else long
         if not len(long):
             continue
         starts, ends = starts[long], ends[long]
@@ -113,7 +115,8 @@ def _lines(column: pa.Array, min_bytes: int) -> Iterator[tuple]:
         pairs[:-1] = np.uint64(1) << _PAIR_BITS[data[:-1].astype(np.uint16) << 8 | data[1:]].astype(np.uint64)
         bounds = np.stack((starts, ends), axis=1).ravel()
         inner = np.stack((starts, ends - 1), axis=1).ravel()
-        sketches = np.bitwise_xor.reduceat(single, bounds)[::2] ^ np.bitwise_xor.reduceat(pairs, inner)[::2]
+        paired = np.where(ends - starts > 1, np.bitwise_xor.reduceat(pairs, inner)[::2], np.uint64(0))
+        sketches = np.bitwise_xor.reduceat(single, bounds)[::2] ^ paired
         raw = data.tobytes()
         texts = [raw[i:j] for i, j in zip(starts.tolist(), ends.tolist())]
         yield piece.first_row + text[long], number[long], texts, sketches
@@ -247,7 +250,7 @@ def find_repeated_lines(
 
     Lines end at a newline and come in the order of document id and line number.  A line goes when it
     equals an earlier one, or when its first occurrence is within `edits` byte edits of a line that
-    occurs earlier.  Lines under `min_bytes` bytes, blank ones among them, stay.  `removed` has the
+    occurs earlier.  Lines under `min_bytes` bytes go only when equal, and blank ones stay.  `removed` has the
     numbers of the lines to go, from 0; documents that keep all lines have no row.  `row` is a hash of id
     and text: rows that agree in both are one document, and keep the same lines.  Null texts have no
     lines.
@@ -257,7 +260,7 @@ def find_repeated_lines(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, number, texts, sketches in _lines(batch.column("text"), min_bytes):
+            for at, number, texts, sketches in _lines(batch.column("text"), 1):
                 own = [batch.column("id").take(pa.array(at)), batch.column("row").take(pa.array(at))]
                 ids = pa.array(_ids(texts).view(np.int64))
                 columns = [ids, pa.array(sketches.view(np.int64)), *own, pa.array(number.astype(np.int32))]

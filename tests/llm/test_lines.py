@@ -39,12 +39,13 @@ def test_bounded_distance_equals_full_table(limit):
 def expected(docs, edits=2, least=24):
     lines = []
     for i, text in sorted({d[:2] for d in docs}, key=lambda d: (d[0] is not None, d[0] or 0)):
-        lines += [(i, n, s) for n, s in enumerate((text or "").split("\n")) if len(s.encode()) >= least]
+        lines += [(i, n, s) for n, s in enumerate((text or "").split("\n")) if s.strip()]
     first = {}
     for i, n, s in lines:
         first.setdefault(s, (i, n))
     order = list(first)
-    near = {s for k, s in enumerate(order) if any(distance(s.encode(), t.encode()) <= edits for t in order[:k])}
+    long = [s.encode() for s in order if len(s.encode()) >= least]
+    near = {s.decode() for k, s in enumerate(long) if any(distance(s, t) <= edits for t in long[:k])}
     gone = {}
     for i, n, s in lines:
         if s in near or first[s] != (i, n):
@@ -72,3 +73,9 @@ def test_documents_without_their_repeated_lines(spark):
     got = sorted(tuple(r) for r in drop_repeated_lines(frame).collect())
     assert got == [docs[0], (2, "top\nend", 8), docs[2], docs[3]]
     assert drop_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_short_lines_go_when_equal(spark):
+    docs = [(1, "x\nAll rights reserved.\n \n\ny"), (2, " \n\nAll rights reserved.\nAll rights reserved!\nx"), (3, "y\nx\n\t")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r["id"]: r["removed"] for r in find_repeated_lines(frame).collect()} == {2: [2, 4], 3: [0, 1]}
