@@ -1,18 +1,18 @@
 """Rebuild conversations from messages that quote each other.
 
-Lines behind one or more `>` are quotations, one level per sign.  Each normalised line of a quotation is
-hashed and joined to the earliest message that has the line as its own text; the message with most of
-the quoted text at the outermost level is the one replied to.  Following replies upwards gives the
+Lines behind one or more `>` are quotations, one level per sign.  Each normalised line of a quotation, each
+two lines in a row and each whole passage is hashed and joined to the latest earlier message that has them
+as its own text; the message with most of the quoted text at the outermost level is the one replied to.  Following replies upwards gives the
 conversation, whose messages are kept without what they quote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUOTE = "^(?:[ \\t]*>)+[ \\t]?"
-MIN_CHARS = 12
+ID_RANGES = 64
 
 
 def quote_level(line: Column) -> Column:
@@ -30,20 +30,46 @@ def without_quotes(text: Column) -> Column:
     return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: quote_level(line) == 0), "\n"))
 
 
+def passages(messages: DataFrame, message_id: str, text: str) -> DataFrame:
+    """Hashes of the lines, neighbouring lines and whole passages of one level: (id, range, level, chars, hash).
+
+    `range` numbers 64 ranges of ids with about equally many messages.
+    """
+    shares = [i / ID_RANGES for i in range(1, ID_RANGES)]
+    edges = messages.agg(F.percentile_approx(message_id, shares)).first()[0] or []
+    place = F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<long>"), lambda edge: edge < F.col(message_id)))
+    line = lambda x: F.struct(quote_level(x).alias("level"), normalised(x).alias("body"))
+    lines = F.filter(F.transform(F.split(text, "\n"), line), lambda x: x["body"] != "")
+    rows = messages.select(F.col(message_id).alias("id"), place.alias("range"), lines.alias("lines")).where("size(lines) > 0")
+    rows = rows.select("id", "range", F.col("lines.level").alias("levels"), F.col("lines.body").alias("bodies"))
+    starts = "filter(sequence(1, size(levels)), i -> i = 1 or levels[i - 1] != levels[i - 2])"
+    rows = rows.select("*", F.expr(starts).alias("starts"))
+    parts = """concat(
+        transform(levels, (level, i) -> struct(i + 1 as start, 1 as size)),
+        transform(filter(sequence(1, size(levels)), i -> i > 1 and levels[i - 1] = levels[i - 2]), i -> struct(i - 1 as start, 2 as size)),
+        transform(starts, (start, i) -> struct(start, coalesce(get(starts, i + 1), size(levels) + 1) - start as size)))"""
+    rows = rows.select("id", "range", "levels", "bodies", F.explode(F.array_distinct(F.expr(parts))).alias("part"))
+    part = F.slice("bodies", F.col("part.start"), F.col("part.size"))
+    level = F.element_at("levels", F.col("part.start")).alias("level")
+    return rows.select("id", "range", level, F.length(F.array_join(part, "\n")).alias("chars"), F.xxhash64(part).alias("hash"))
+
+
 def link_replies(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
     """Which message each message replies to: columns (message_id, parent_id), for those with a match.
 
-    Ids are longs that grow with time.  Lines shorter than 12 characters are too common to tell.
+    Ids are longs that grow with time.  A text in very many messages is looked up in ranges of ids, each of
+    which also knows the latest message of the ranges before it.
     """
-    lines = messages.select(F.col(message_id).alias("id"), F.explode(F.split(text, "\n")).alias("line"))
-    body = normalised(F.col("line"))
-    lines = lines.select("id", quote_level(F.col("line")).alias("level"), body.alias("body"))
-    lines = lines.where(F.length("body") >= MIN_CHARS)
-    lines = lines.select("id", "level", F.length("body").alias("chars"), F.xxhash64("body").alias("hash"))
-    written = lines.where("level = 0").groupBy("hash").agg(F.min("id").alias("parent"))
-    quoted = lines.where("level > 0").groupBy("id", "hash").agg(F.min("level").alias("level"), F.max("chars").alias("chars"))
-    shared = quoted.join(written, "hash").where("parent < id")
-    votes = shared.groupBy("id", "parent").agg(F.min("level").alias("level"), F.sum("chars").alias("chars"))
+    parts = passages(messages, message_id, text).withColumn("quotes", F.col("level") > 0)
+    parts = parts.groupBy("hash", "range", "id", "quotes").agg(F.min("level").alias("level"), F.max("chars").alias("chars"))
+    parts = parts.withColumn("holder", F.when(~F.col("quotes"), F.col("id")))
+    within = Window.partitionBy("hash", "range").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    latest = parts.groupBy("hash", "range").agg(F.max("holder").alias("holder"))
+    latest = latest.select("hash", "range", F.max("holder").over(before).alias("before")).where("before is not null")
+    found = parts.withColumn("parent", F.max("holder").over(within)).where("quotes").join(latest, ["hash", "range"], "left")
+    found = found.withColumn("parent", F.coalesce("parent", "before")).where("parent is not null")
+    votes = found.groupBy("id", "parent").agg(F.min("level").alias("level"), F.sum("chars").alias("chars"))
     best = F.min_by("parent", F.struct("level", -F.col("chars"), -F.col("parent")))
     return votes.groupBy("id").agg(best.alias("parent_id")).withColumnRenamed("id", "message_id")
 

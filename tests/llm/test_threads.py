@@ -36,3 +36,17 @@ def test_long_chain(spark):
     rows = [(i, lines[i] + (f"\n> {lines[i - 1]}" if i else "")) for i in range(40)]
     got = build_threads(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert {(r["thread_id"], r["depth"] - r["message_id"]) for r in got} == {(0, 0)}
+
+
+def test_copies_of_a_conversation_stay_apart(spark):
+    talk = ["Good morning, who has the keys?", "> Good morning, who has the keys?\nI do", "> I do\nThank you, I am on my way."]
+    rows = [(10 * copy + i, text) for copy in range(100) for i, text in enumerate(talk)]
+    got = build_threads(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: (r["thread_id"], r["depth"]) for r in got} == {n: (n - n % 10, n % 10) for n, _ in rows}
+
+
+def test_reply_finds_the_message_with_all_quoted_lines(spark):
+    first, second = "Please bring a warm coat.", "Dinner will be at seven."
+    rows = [(1, first), (2, second), (3, f"Hello\n{first}\n{second}\nBye"), (4, first), (5, second), (6, f"> {first}\n> {second}\nFine")]
+    got = build_threads(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in got} == {1: None, 2: None, 3: None, 4: None, 5: None, 6: 3}
