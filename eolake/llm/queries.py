@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eolake.llm import decontaminate, katz, lines, mixing, neighbours, secrets, simhash, substrings, toxicity
+from eolake.llm import (
+    decontaminate,
+    katz,
+    licences,
+    lines,
+    mixing,
+    neighbours,
+    secrets,
+    simhash,
+    substrings,
+    toxicity,
+)
+from eolake.llm.licence_rules import KINDS
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -98,3 +110,23 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = katz.score_texts(_table(spark, root, "documents"), ~held_out("doc_id", 7, 2))
     held = (~F.col("training")).alias("held_out")
     return scored.select("doc_id", held, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licences of each document, those named by a plain phrase apart, and how sure the best signature is."""
+    found = licences.find_licences(_table(spark, root, "documents"))
+    phrases = F.filter("detections", lambda d: d["kind"] == "phrase")
+    kept = F.filter("detections", lambda d: d["kept"])
+    trust = F.create_map(*(F.lit(x) for pair in KINDS.items() for x in pair))
+    names = lambda detections: F.array_join(F.array_sort(F.array_distinct(detections)), ",")
+    found = found.select("doc_id", "n_words", phrases.alias("base"), kept.alias("kept"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        names(F.col("base.label")).alias("base_labels"),
+        names(F.concat("base.label", "kept.label")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("kept.kind", lambda kind: trust[kind])), F.lit(0.0)).alias("score"),
+    )
