@@ -43,9 +43,11 @@ def _digests(turns: DataFrame, conv_id: str, turn: str, role: str, text: str) ->
 
 def _groups(rows: DataFrame) -> DataFrame:
     """Conversations that share a beginning: how many, the first of them, and how many end there."""
-    return rows.groupBy(*PREFIX).agg(
+    groups = rows.groupBy(*PREFIX).agg(
         F.count("*").alias("n_convs"), F.min("conv_id").alias("first_conv"), F.count_if("last").alias("n_ends")
     )
+    # Kept apart, so that joining a very common beginning back can be split over tasks.
+    return groups.checkpoint()
 
 
 def locate(
