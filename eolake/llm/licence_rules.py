@@ -38,13 +38,13 @@ LICENCES = [
     ("apache-1.1", "apache (?:software )?licen[sc]e (?:v|version )?1 1", "apache 1 1", "apache org licenses license 1 1"),
     ("apache-2.0", "apache (?:software )?licen[sc]e (?:v|version )?2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
     ("mit", "(?:the )?(?:mit|expat) (?:x11 )?licen[sc]e", "mit", "opensource org licen[sc]es? mit(?: license)?"),
-    ("mit-0", "mit no attribution(?: licen[sc]e)?", "mit 0", "opensource org licen[sc]es? mit 0"),
+    ("mit-0", "mit no attribution licen[sc]e", "mit 0", "opensource org licen[sc]es? mit 0"),
     ("x11", "x11 licen[sc]e", "x11", "xfree86 org 3 3 6 copyright2 html"),
-    ("bsd-0-clause", "(?:zero|0) clause bsd(?: licen[sc]e)?", "0bsd", "opensource org licen[sc]es? 0bsd"),
-    ("bsd-1-clause", "(?:one|1) clause bsd(?: licen[sc]e)?", "bsd 1 clause", "opensource org licen[sc]es? bsd 1 clause"),
-    ("bsd-2-clause", "(?:(?:two|2) clause|simplified|freebsd) bsd(?: licen[sc]e)?", "bsd 2 clause", "opensource org licen[sc]es? bsd 2 clause"),
-    ("bsd-3-clause", "(?:(?:three|3) clause|new|revised|modified) bsd(?: licen[sc]e)?", "bsd 3 clause", "opensource org licen[sc]es? bsd 3 clause"),
-    ("bsd-4-clause", "(?:(?:four|4) clause|original) bsd(?: licen[sc]e)?", "bsd 4 clause", "directory fsf org wiki license bsd 4clause"),
+    ("bsd-0-clause", "(?:zero|0) clause bsd licen[sc]e", "0bsd", "opensource org licen[sc]es? 0bsd"),
+    ("bsd-1-clause", "(?:one|1) clause bsd licen[sc]e", "bsd 1 clause", "opensource org licen[sc]es? bsd 1 clause"),
+    ("bsd-2-clause", "(?:(?:two|2) clause|simplified|freebsd) bsd licen[sc]e", "bsd 2 clause", "opensource org licen[sc]es? bsd 2 clause"),
+    ("bsd-3-clause", "(?:(?:three|3) clause|new|revised|modified) bsd licen[sc]e", "bsd 3 clause", "opensource org licen[sc]es? bsd 3 clause"),
+    ("bsd-4-clause", "(?:(?:four|4) clause|original) bsd licen[sc]e", "bsd 4 clause", "directory fsf org wiki license bsd 4clause"),
     ("isc", "isc licen[sc]e", "isc", "opensource org licen[sc]es? isc(?: license(?: txt)?)?"),
     ("mpl-1.0", "mozilla public licen[sc]e (?:v|version )?1 0", "mpl 1 0", "mozilla org mpl 1 0"),
     ("mpl-1.1", "mozilla public licen[sc]e (?:v|version )?1 1", "mpl 1 1", "mozilla org mpl 1 1"),
@@ -95,9 +95,12 @@ LICENCES = [
     ("etalab-2.0", "licence ouverte(?: (?:v|version )?2 0)?", "etalab 2 0", "etalab gouv fr licence ouverte open licence"),
     ("cdla-permissive-2.0", "community data licen[sc]e agreement permissive(?: (?:v|version )?2 0)?", "cdla permissive 2 0", "cdla dev permissive 2 0"),
     ("openrail", "(?:bigscience |creativeml )?(?:open )?responsible ai licen[sc]e", "(?:bigscience |creativeml )?openrail(?: m)?", "licenses ai"),
-    ("cc0-1.0", "cc0(?: 1 0)?(?: universal)?", "cc0 1 0", "creativecommons org publicdomain zero 1 0"),
+    ("cc0-1.0", "cc ?0(?: 1 0)?(?: universal)?", "cc0 1 0", "creativecommons org publicdomain zero 1 0"),
 ]
 
+# Every signature has one of these within it; texts without any are not looked at further.
+GATES = ("licen", "http", "cc", "commons", "permi", "software", "domain", "serv", "vorbehalten")
+
 # Sentences that a licence's own text or notice has.
 SENTENCES = [
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e"),
@@ -119,16 +122,11 @@ SENTENCES = [
     ("public-domain", "(?:dedicated to|placed in|released into|in) the public domain"),
     ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
     ("ofl-1.1", "this font software is licensed under the sil open font licen[sc]e"),
-    ("cc0-1.0", "waived all copyright and related or neighboring rights to this work"),
     ("cc-by", "(?:licensed|available) under a creative commons attribution (?:[0-9] [0-9] )?(?:international |unported )?licen[sc]e"),
     ("all-rights-reserved", "all rights reserved"),
     ("all-rights-reserved", "todos los derechos reservados"),
     ("all-rights-reserved", "tous droits réservés"),
     ("all-rights-reserved", "alle rechte vorbehalten"),
-    ("proprietary", "proprietary and confidential"),
-    ("proprietary", "(?:unauthori[sz]ed )?(?:copying|reproduction|distribution) (?:of this (?:file|document|work) )?(?:via any medium )?is strictly prohibited"),
-    ("proprietary", "confidential and proprietary"),
-    ("non-commercial", "non ?commercial use only"),
 ]
 
 # Licence parts and versions of Creative Commons, with the long names of the parts.
@@ -157,12 +155,17 @@ def compiled(words: str) -> str:
     return f"(?i)(?<!{WORD})(?:{pattern})(?!{WORD})"
 
 
-def keyword(words: str) -> str:
-    """The longest piece of a word that every match of the pattern has."""
+def pieces(words: str) -> list[str]:
+    """Parts of words that every match of the pattern has."""
     while (fewer := re.sub("\\([^()]*\\)[?*]?", " * ", words)) != words:
         words = fewer
-    pieces = [re.match("\\w*", piece)[0] for piece in re.sub("\\w[?*]", "*", words.replace(" ?", " ")).split()]
-    return max(pieces, key=len)
+    found = [re.match("\\w*", piece)[0] for piece in re.sub("\\w[?*]", "*", words.replace(" ?", " ")).split()]
+    return [piece for piece in found if piece]
+
+
+def keyword(words: str) -> str:
+    """The most telling piece of a pattern: the longest that is not the word licence."""
+    return max(pieces(words), key=lambda piece: (not piece.startswith("licen") and len(piece) > 1, len(piece)))
 
 
 def commons() -> list[tuple[str, str, str, str]]:
@@ -186,7 +189,7 @@ def rules() -> list[Rule]:
         found += [("notice", label, f"{GRANT}(?:{name})", keyword(name)), ("name", label, name, keyword(name))]
         if tag:
             tag = f"spdx licen[sc]e identifier {tag}(?: only| or later)?"
-            found += [("tag", label, tag, "identifier"), ("link", label, link, keyword(link))]
+            found += [("tag", label, tag, "identifier"), ("link", label, f"https? (?:www )?{link}", keyword(link))]
     found += [("text", label, words, keyword(words)) for label, words in SENTENCES]
     found += [("phrase", label, words, keyword(words)) for label, words in PHRASES.items()]
     kinds = list(KINDS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from eolake.llm.licence_rules import PHRASES, keyword, rules
+from eolake.llm.licence_rules import GATES, PHRASES, SENTENCES, keyword, pieces, rules
 from eolake.llm.licences import find_licences
 
 TEXTS = {
@@ -53,13 +53,14 @@ def test_phrases_and_labels(spark):
 def test_covered_matches_are_set_aside(spark):
     row = find_licences(spark.createDataFrame([(2, TEXTS[2])], "doc_id long, text string")).first()
     kept = [(d["start"], d["end"], d["kind"]) for d in row["detections"] if d["kept"]]
-    assert kept == [(0, 8, "notice"), (11, 17, "link")]
+    assert kept == [(0, 8, "notice"), (9, 17, "link")]
     assert ("name", False) in {(d["kind"], d["kept"]) for d in row["detections"]}
 
 
 def test_signatures():
     found = rules()
     assert len(found) > 300 and all(re.compile(r.pattern) and len(r.keyword) > 1 for r in found)
+    assert all(any(gate in piece for piece in pieces(words) for gate in GATES) for _, words in SENTENCES)
     assert keyword("(?:gnu )?general public licen[sc]e(?: v?3)?") == "general"
 
 
