@@ -26,7 +26,12 @@ def notification_listener_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
         request_matches(LISTENER_REQUEST)
         & F.col("day").between(F.lit("2024-06-10").cast("date"), F.lit("2024-06-20").cast("date"))
     ).dropDuplicates(["msg_id"])
-    return streams.reformat_date(kept)
+    return kept.select("msg_id", F.date_format("day", "yyyy-MM-dd").alias("date_iso"), "time", "step", "param")
+
+
+def forecast_completeness_watch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the steps 0, 6, ... 96 of each forecast run and parameter are complete, and since when, by a stream."""
+    return streams.forecast_completeness(spark, sf_dir, LISTENER_REQUEST)[0]
 
 
 def latest_available_date(spark: SparkSession, sf_dir: str, now: str = "2024-07-20 12:00:00", days: int = 14) -> DataFrame:
