@@ -205,6 +205,32 @@ def facets(items: DataFrame, fields: Sequence[str], selection: dict[str, str]) -
     return out.select("field", kind.alias("kind"), "values")
 
 
+def property_fields(items: DataFrame) -> DataFrame:
+    """Fields of the open properties of each collection's items, with the values they can be filtered by.
+
+    One row per collection and top-level key of `properties_json`, as written.  `values` are the distinct values
+    in byte order: texts as they are, everything else as JSON text, arrays by their elements; JSON null is none.
+    `shape` is array when any item has an array there; `kind` is const, enum or none by the number of values.
+    Text that is not a JSON object adds nothing.
+    """
+    fields = items.select(
+        "collection",
+        F.from_json("properties_json", "map<string,variant>").alias("_typed"),
+        F.explode(F.from_json("properties_json", "map<string,string>")).alias("field", "_text"),
+    )
+    is_array = F.startswith("_text", F.lit("[")) & F.startswith(F.schema_of_variant(F.col("_typed")[F.col("field")]), F.lit("ARRAY"))
+    is_array = F.coalesce(is_array, F.lit(False))
+    values = F.when(is_array, F.from_json("_text", "array<string>")).otherwise(F.array("_text"))
+    # Each value is kept once before the lists are made, so no list grows with the items.
+    distinct = fields.select("collection", "field", is_array.alias("_array"), F.explode_outer(values).alias("_value")).distinct()
+    found = distinct.groupBy("collection", "field").agg(
+        F.sort_array(F.collect_set("_value")).alias("values"), F.max("_array").alias("_array")
+    )
+    kind = F.when(F.size("values") == 1, "const").when(F.size("values") > 1, "enum").otherwise("none")
+    shape = F.when(F.col("_array"), "array").otherwise("scalar")
+    return found.select("collection", "field", kind.alias("kind"), shape.alias("shape"), "values")
+
+
 def text_terms(q: str) -> list[list[str]]:
     """Free-text query -> OR-list of AND-lists of lower-case terms.
 

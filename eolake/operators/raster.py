@@ -34,9 +34,11 @@ def majority_blocks(df: DataFrame, mask: str, block: str = "n") -> DataFrame:
     column present.  The median of 0/1 values is > 0 exactly when at least half of them (rounded
     up) are 1, so the reduction is a count, not a sort.  Pixels are reduced to blocks first (partial
     aggregation before the shuffle); only the n*n times smaller block table meets the per-scene
-    extents, and a block is kept when it ends inside the trimmed extent.
+    extents, and a block is kept when it ends inside the trimmed extent.  Pixels wider than a block
+    (a block size of 0) make none.
     """
     n = F.col(block)
+    df = df.where(n >= 1)
     blocks = (
         df.withColumn("by", F.floor(F.col("row") / n).cast("int"))
         .withColumn("bx", F.floor(F.col("col") / n).cast("int"))
@@ -45,8 +47,7 @@ def majority_blocks(df: DataFrame, mask: str, block: str = "n") -> DataFrame:
     )
     extent = df.groupBy("scene_id").agg((F.max("row") + 1).alias("_rows"), (F.max("col") + 1).alias("_cols"))
     whole = blocks.join(extent, on="scene_id").filter(
-        (F.col("by") < F.floor(F.try_divide(F.col("_rows"), n)))
-        & (F.col("bx") < F.floor(F.try_divide(F.col("_cols"), n)))
+        (F.col("by") < F.floor(F.col("_rows") / n)) & (F.col("bx") < F.floor(F.col("_cols") / n))
     )
     flood = (F.col("_ones") >= F.ceil(F.col("n_pixels") / 2)).cast("int")
     return whole.select("scene_id", "by", "bx", flood.alias("flood"), "n_pixels")

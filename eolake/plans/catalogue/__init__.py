@@ -26,6 +26,7 @@ from eolake.operators.catalog import (
     page,
     parse_interval,
     property_equals,
+    property_fields,
     property_value,
     ranked,
     search,
@@ -116,6 +117,11 @@ def items_page(spark: SparkSession, sf_dir: str, number: int = 3, size: int = 50
     return page(items(spark, sf_dir), order, number, size).select("position", "item_id")
 
 
+def property_filter_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Open properties that each collection can be filtered by, with their type and allowed values."""
+    return property_fields(items(spark, sf_dir))
+
+
 def count_matched_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Matches of a datetime + bbox search per collection, plus the total under a NULL collection."""
     hits = items(spark, sf_dir).filter(

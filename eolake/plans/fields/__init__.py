@@ -7,6 +7,7 @@ reach the Parquet scan), cleans them to one current value per key, and computes
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +16,11 @@ from eolake.functions.values import (
     clamp,
     kelvin_to_celsius,
     metres_to_millimetres,
+    nan_to_null,
     pascal_to_hectopascal,
     ts,
 )
+from eolake.operators.delivery import process_files
 from eolake.operators.fields import (
     bilinear_regrid,
     bracket_by_bins,
@@ -38,7 +41,7 @@ from eolake.operators.fields import (
     time_step,
 )
 from eolake.operators.ingest import export_daily, merge_into_daily_table
-from eolake.operators.mercator import web_mercator
+from eolake.operators.mercator import pixel_layers, web_mercator
 from eolake.session import work_dir
 from eolake.sources import read_table
 
@@ -342,3 +345,53 @@ def daily_weather_table(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.min(celsius).alias("t_min_c"), F.avg(celsius).alias("t_mean_c"), F.max(celsius).alias("t_max_c"),
         F.count("t").alias("n_temps"), (last_rain["rain"] * 1000).alias("rain_mm"), F.max(F.hypot("u", "v")).alias("wind_max"),
     )
+
+
+def display_units(file: pd.DataFrame) -> pd.DataFrame:
+    """The values of one delivery file in Celsius, hectopascals and millimetres; other units stay."""
+    value, units = file["value"], file["units"]
+    metres = (units == "m") & file["variable"].isin(["tp", "ro", "sf"])
+    value = value.mask(units == "K", value - 273.15).mask(units == "Pa", value / 100).mask(metres, value * 1000)
+    return file.assign(value=value)
+
+
+def convert_delivery_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each forecast delivery file converted to display units on its own, with its number and range of values.
+
+    Within a file, rows with one field, level, time and point are one value: the one ingested last.
+    """
+    key = ["source_file", "variable", "level", "valid_time", "lat", "lon"]
+    newest = F.max_by(F.struct("value", "units"), F.struct("ingested_at", nan_to_null("value"))).alias("_newest")
+    rows = read_table(spark, sf_dir, "grid_values").groupBy(*key).agg(newest).select(*key, "_newest.*")
+    schema = (
+        "source_file string, variable string, level int, valid_time timestamp_ntz, lat double, lon double, value double, units string"
+    )
+    files = process_files(rows, display_units, schema, work_dir(spark, "converted_files", sf_dir))
+    value = nan_to_null("value")
+    return files.groupBy("source_file", "destination").agg(
+        F.count("*").alias("n_values"),
+        F.count_if(value.isNull()).alias("n_missing"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+
+
+def rainfall_map_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rain in millimetres summed up to each day, as one Web Mercator map layer of 500 m pixels per day.
+
+    A point's rain on a day is its last value of that day.  Layers are written to one folder per day.
+    """
+    rain = fields(spark, sf_dir, ["tp"]).withColumn("day", F.to_date("valid_time"))
+    last = F.max_by("value", F.when(F.col("value").isNotNull(), F.col("valid_time")))
+    daily = rain.groupBy("lat", "lon", "day").agg(F.coalesce(last, F.lit(0.0)).alias("rain"))
+    # The calendar days are one short row; every point gets all of them, so that all layers have the same pixels.
+    days = rain.agg(F.array_sort(F.collect_set("day")).alias("days")).withColumn("_k", F.lit(1))
+    points = daily.groupBy("lat", "lon").agg(F.map_from_entries(F.collect_list(F.struct("day", "rain"))).alias("rains"))
+    points = points.withColumn("_k", F.lit(1)).join(F.broadcast(days), "_k")
+    points = points.select("lat", "lon", "rains", F.explode("days").alias("day"))
+    total = F.sum(F.coalesce(F.col("rains")[F.col("day")], F.lit(0.0))).over(Window.partitionBy("lat", "lon").orderBy("day"))
+    layers = pixel_layers(points.select("day", "lat", "lon", (total * 1000).alias("value")), spacing=0.5, resolution=500)
+    target = work_dir(spark, "rainfall_layers", sf_dir)
+    layers = layers.withColumnRenamed("value", "rain_mm")
+    layers.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(target)
+    return spark.read.schema("x int, y int, rain_mm double, day date").parquet(target).select("day", "x", "y", "rain_mm")

@@ -83,7 +83,12 @@ def item_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
         "collection_id", "folder", F.lit("config:invalid_json").alias("reason")
     )
     missing = missing_configs(configs).withColumn("reason", F.lit("config:missing"))
-    return name_errors.unionByName(asset_errors).unionByName(config_errors).unionByName(missing)
+    # One name under several dates would give several items with one id.
+    path = F.left("href", F.length("href") - F.length("asset_key"))
+    repeated = f.groupBy("collection_id", "folder").agg(F.count_distinct(path).alias("n")).where("n > 1").select(
+        "collection_id", "folder", F.lit("folder:several_dates").alias("reason")
+    )
+    return name_errors.unionByName(asset_errors).unionByName(config_errors).unionByName(missing).unionByName(repeated)
 
 
 def build_item_catalogue(spark: SparkSession, sf_dir: str, today: str | None = None) -> DataFrame:
@@ -102,7 +107,8 @@ def build_item_catalogue(spark: SparkSession, sf_dir: str, today: str | None = N
     refused = item_quarantine(spark, sf_dir).filter(~F.col("reason").startswith("name:"))
     accepted = parsed.join(refused.select("collection_id", "folder").distinct(), on=["collection_id", "folder"], how="left_anti")
     asset = F.struct(F.col("href"), F.col("media_type").alias("type"), F.array("role").alias("roles"))
-    item_assets = assets(f).groupBy("collection_id", "folder").agg(
+    kept_files = assets(f).join(accepted, on=["collection_id", "folder"], how="left_semi")
+    item_assets = kept_files.groupBy("collection_id", "folder").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("asset_key", asset)))).alias("assets")
     )
     documents = item_documents(accepted.join(item_assets, on=["collection_id", "folder"], how="left"), today)
@@ -187,22 +193,6 @@ def mirror_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return keys.select("key", action.alias("action"))
 
 
-def upload_plan(spark: SparkSession, sf_dir: str, overwrite: bool = False) -> DataFrame:
-    """Item documents built from the listing that are not yet in the store, or all when overwriting.
-
-    The local tree is the set of built documents at `COLL/metadata/items/ID.json`; the store is the
-    object listing.  Without overwrite, documents already listed are skipped (anti join on key).
-    """
-    docs = build_item_catalogue(spark, sf_dir).select(
-        F.concat_ws("/", "collection_id", F.lit("metadata"), F.lit("items"), F.concat("item_id", F.lit(".json"))).alias("key"),
-        F.length("document").cast("long").alias("size"),
-    )
-    if overwrite:
-        return docs.withColumn("action", F.lit("upload"))
-    stored = read_table(spark, sf_dir, "object_listing").select("key").distinct()
-    return docs.join(stored, on="key", how="left_anti").withColumn("action", F.lit("upload"))
-
-
 def undated_records(files: DataFrame, build_day: str) -> DataFrame:
     """A catalogue record per item folder of collections without date folders, refused ones with an `error`.
 
