@@ -91,7 +91,9 @@ def _hits(piece, windows: WindowSet, filters: dict[int, np.ndarray], runs: list,
     for row, owners in touched.items():
         own = np.concatenate(([False], hit[first[row] : first[row + 1]], [False]))
         runs[piece.first_row + row] = _merge(runs[piece.first_row + row], np.flatnonzero(own[1:] != own[:-1]))
-        items[piece.first_row + row] = sorted(owners.union(items[piece.first_row + row]))
+        items[piece.first_row + row] = sorted(
+            owners.union(items[piece.first_row + row]), key=lambda item: (item is not None, item)
+        )
     return np.diff(first)
 
 
@@ -124,7 +126,8 @@ def find_benchmark_hits(
     * `hit_runs`: word positions [start, end, start, end, ...] of maximal runs of hit words,
     * `hit_items`: identifiers (as strings, sorted) of the items with a window in the text.
 
-    A null or empty text has no words and no hits; items without words never hit; an empty benchmark
+    A null or empty text has no words and no hits; items without words never hit; those without an identifier
+    count as one, listed as null before the others; an empty benchmark
     hits nothing.  Repeated rows are handled one by one.  Input columns named like an added one are
     replaced.
     """

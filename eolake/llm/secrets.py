@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SCOPE_CHARS = 200
 BIN_CHARS = 256
+BLOCK_MATCHES = 256
 
 ASSIGNMENT = (
     "(?i)(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -42,17 +43,32 @@ def _spans(text: Column, kind: str, pattern: str, valid=None) -> Column:
     # What lies between the matches gives their positions.
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
 
+    length = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
+
     def place(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        end = done["at"] + length(part)
+        start = end - F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
         keep = part["match"].isNotNull() & (valid(part["match"]) if valid else F.lit(True))
         spans = F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
+    def shifted(block: Column, by: Column) -> Column:
+        move = lambda s: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), (s["end"] + by).alias("end"))
+        return F.transform(block, move)
+
+    # Adding to a list copies it, so matches are placed in blocks of bounded length, and the blocks then moved.
     none = F.array().cast(SPAN)
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(parts, start, place, lambda done: done["spans"])).otherwise(none)
+    firsts = lambda parts: F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_MATCHES))
+    blocks = lambda parts: F.transform(firsts(parts), lambda first: F.aggregate(F.slice(parts, first, F.lit(BLOCK_MATCHES)), start, place))
+    # In a list of one, the matches are looked for once and not again for each block.
+    blocks = F.flatten(F.transform(F.array(parts), blocks))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    join = lambda done, block: F.struct(
+        (done["at"] + block["at"]).alias("at"), F.concat(done["spans"], F.array(shifted(block["spans"], done["at"]))).alias("spans")
+    )
+    return F.when(F.size(matches) > 0, F.flatten(F.aggregate(blocks, begin, join, lambda done: done["spans"]))).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = SCOPE_CHARS) -> DataFrame:

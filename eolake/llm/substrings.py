@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eolake.llm.packed import GOLDEN, mix, text_slices
+from eolake.session import checkpoint_root
 
 LENGTH = 200
 ANCHOR_BYTES = 32
@@ -137,9 +139,9 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Strings are judged on the input, overlapping occurrences and those of the same document included;
     none crosses documents.  Columns: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept
-    (the remaining bytes).  A null text is empty.  Ids must be unique.
+    (the remaining bytes).  A null text is empty.  Ids may be null or repeat: a row is known by its id and text.
     """
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,11 +151,16 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 continue
             at = np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64)
             anchor, first, end, content = (np.concatenate([f[i] for f in found]) for i in range(1, 5))
-            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch.column("id").take(pa.array(at))]
+            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
+            columns += [batch.column(name).take(pa.array(at)) for name in ("id", "row")]
             columns += [pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "start", "end"])
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "row", "start", "end"])
 
-    places = rows.mapInArrow(scan, f"anchor long, content long, id {kind}, start int, end int")
+    # Finding the stretches costs more than keeping them, and they are needed twice.
+    schema = f"anchor long, content long, id {kind}, row long, start int, end int"
+    kept = f"{checkpoint_root(docs.sparkSession)}/stretches-{uuid4()}"
+    rows.mapInArrow(scan, schema).write.parquet(kept)
+    places = docs.sparkSession.read.schema(schema).parquet(kept)
     distinct = places.groupBy("anchor", "content").agg(F.count("*").alias("times"))
     shared = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("times").alias("most"), F.min("content").alias("content"))
     shared = shared.where("kinds > 1 or most > 1").checkpoint()
@@ -214,8 +221,8 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     known = known.unionAll(alone)
     spans = places.join(known, ["anchor", "content"])
     whole = F.array(F.lit(0), F.col("end") - F.col("start") - length + 1)
-    spans = spans.select("id", F.struct("start", F.coalesce("runs", whole).alias("runs")).alias("span"))
-    spans = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
+    spans = spans.select("id", "row", F.struct("start", F.coalesce("runs", whole).alias("runs")).alias("span"))
+    spans = spans.groupBy(F.col("id").alias("of_id"), F.col("row").alias("of_row")).agg(F.collect_list("span").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,5 +242,6 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return rows.join(spans, "id", "left").mapInArrow(cut, schema)
+    same = F.equal_null("id", "of_id") & (F.col("row") == F.col("of_row"))
+    return rows.join(spans, same, "left").mapInArrow(cut, schema)
 

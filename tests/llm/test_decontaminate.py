@@ -77,3 +77,11 @@ def test_empty_tables(spark):
     assert find_benchmark_hits(none, items).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert find_benchmark_hits(one, items).first()["hit_items"] == []
+
+
+def test_items_without_an_identifier(spark):
+    # Made-up items, two of them without an identifier.
+    items = spark.createDataFrame([("b", "one two"), (None, "two three"), (None, "three four")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "one two three four five")], "doc_id long, text string")
+    row = find_benchmark_hits(docs, items).first()
+    assert row["hit_items"] == [None, "b"] and row["hit_runs"] == [0, 4]

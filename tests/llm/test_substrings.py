@@ -54,3 +54,15 @@ def test_removed_bytes_equal_direct_search(spark, length):
     got = sorted(tuple(r) for r in remove_repeated_strings(frame, length=length).collect())
     assert [(*r[1:4], bytes(r[4])) for r in got] == expected(texts, length)
     assert remove_repeated_strings(frame.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids(spark):
+    # Made-up texts: a passage in rows without an id, and two different texts under one id.
+    rng = random.Random(7)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared, alone = noise(400), noise(400)
+    rows = [(None, shared), (None, shared), (5, noise(50) + shared), (5, alone), (6, None)]
+    found = remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["n_bytes"], r["n_removed"]) for r in found) == [
+        ("5", 400, 0), ("5", 450, 400), ("6", 0, 0), ("None", 400, 400), ("None", 400, 400)
+    ]
