@@ -25,7 +25,8 @@ from eolake.session import checkpoint_root
 LENGTH = 200
 ANCHOR_BYTES = 32
 FILTER_BITS = 24
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +64,9 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Suffixes in order, by doubling the length of the prefixes that are ranked; symbols are 1 or more."""
     base = int(symbols.max()) + 1
-    size = max(1, int(62 // np.log2(base)))
+    bits = len(symbols).bit_length()
+    place = np.arange(len(symbols))
+    size = max(1, int((63 - bits) // np.log2(base)))
     # As many symbols as fit into one number spare the first rounds.
     key = np.zeros(len(symbols), dtype=np.int64)
     for i in range(size):
@@ -71,8 +74,13 @@ def _suffix_order(symbols: np.ndarray) -> np.ndarray:
         key[: max(0, len(key) - i)] += symbols[i:]
     rank = np.empty(len(symbols), dtype=np.int64)
     while True:
-        order = np.argsort(key, kind="stable")
-        ranked = key[order]
+        if int(key.max()) >> (63 - bits):
+            order = np.argsort(key, kind="stable")
+            ranked = key[order]
+        else:
+            # With its place in the lowest bits a key is sorted many times faster than an order is found.
+            packed = np.sort(key << bits | place)
+            order, ranked = packed & ((1 << bits) - 1), packed >> bits
         rank[order] = fresh = np.concatenate(([0], np.cumsum(ranked[1:] != ranked[:-1])))
         if fresh[-1] == len(rank) - 1 or size >= len(rank):
             return order
@@ -112,9 +120,8 @@ def _with_anchor_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]
     """Rows sorted by `anchor`, in tables of about INDEX_BYTES that hold anchors whole."""
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
-        if not len(batch):
-            continue
+    rows = lambda batch: max(1, len(batch) * PIECE_BYTES // max(1, batch.nbytes))
+    for batch in (b.slice(i, rows(b)) for b in batches for i in range(0, len(b), rows(b))):
         anchor = batch.column("anchor").to_numpy()
         if size >= INDEX_BYTES:
             last = held[-1].column("anchor")[-1].as_py()
