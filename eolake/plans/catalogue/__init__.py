@@ -33,6 +33,7 @@ from eolake.operators.catalog import (
     span_overlaps,
     text_match,
 )
+from eolake.operators.cells import search_box, store_by_cell
 from eolake.operators.ingest import upsert_items
 from eolake.session import work_dir
 from eolake.sources import read_table
@@ -76,6 +77,14 @@ def filter_items_bbox(spark: SparkSession, sf_dir: str) -> DataFrame:
     return items(spark, sf_dir).filter(bbox_matches(*QUERY_BOX)).select("item_id", "collection")
 
 
+def stored_items_near_box(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Items touching the search box, from a stored catalogue of which only the files near the box are read."""
+    latest = items(spark, sf_dir)
+    target = work_dir(spark, "items_by_cell", sf_dir)
+    store_by_cell(latest, target)
+    return search_box(spark, target, latest.schema, SEARCH_BOX).select("item_id", "collection", "bbox", "updated")
+
+
 def filter_items_intersects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Items whose footprint (geometry ring, else bbox ring) intersects the query triangle."""
     return items(spark, sf_dir).filter(intersects_polygon(QUERY_TRIANGLE)).select("item_id")

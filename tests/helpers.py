@@ -10,6 +10,8 @@ import os
 import duckdb
 import numpy as np
 
+from eolake.sources import SCHEMAS
+
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
@@ -22,6 +24,13 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def write_table(spark, root, name: str, rows: list[dict]) -> None:
+    """Write rows as table `name` under `root`; columns that a row does not name are null."""
+    schema = spark.createDataFrame([], SCHEMAS[name]).schema
+    rows = [tuple(row.get(field.name) for field in schema) for row in rows]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+
+
 def norm(v, digits: int = 6):
     if v is None:
         return None

@@ -11,7 +11,7 @@ from eolake.operators.delivery import process_files
 from eolake.operators.raster import majority_blocks
 from eolake.operators.transfer import compare_trees, listed_files, write_send_list
 from eolake.plans.uploads import build_item_catalogue, item_quarantine
-from eolake.sources import SCHEMAS
+from helpers import write_table
 
 
 def test_each_file_once_and_on_after_a_stop(spark, tmp_path):
@@ -76,13 +76,9 @@ def test_flood_blocks(spark):
 def test_one_name_under_two_dates_is_refused(spark, tmp_path):
     name = "EO.X_20240105T000000"
     keys = [f"EO.X/data/2024/01/05/{name}/a.tif", f"EO.X/data/2024/01/06/{name}/a.tif", "EO.X/data/2024/01/07/EO.X_20240107T000000/a.tif"]
-    listing = spark.createDataFrame([(k, "b", 1, "e") for k in keys], "key string, bucket string, size bigint, etag string")
-    columns = {"collections": {"collection_id": "'EO.X'", "item_folder_level": "'DD'", "item_config_optional": "true"}}
-    for table, source in (("object_listing", listing), ("collections", spark.range(1))):
-        empty = spark.createDataFrame([], SCHEMAS[table])
-        given = columns.get(table, {c: c for c in source.columns})
-        fields = [f"cast({given.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in empty.schema]
-        source.selectExpr(*fields).write.parquet(str(tmp_path / f"{table}.parquet"))
+    write_table(spark, tmp_path, "object_listing", [{"key": k, "bucket": "b", "size": 1, "etag": "e"} for k in keys])
+    collection = {"collection_id": "EO.X", "item_folder_level": "DD", "item_config_optional": True}
+    write_table(spark, tmp_path, "collections", [collection])
     refused = item_quarantine(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in refused] == [("EO.X", name, "folder:several_dates")]
     assert [r["item_id"] for r in build_item_catalogue(spark, str(tmp_path)).collect()] == ["EO.X_20240107T000000"]
