@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eolake.functions.values import kelvin_to_celsius, nan_to_null
@@ -54,3 +54,26 @@ def point_climatology_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.groupBy(F.lower(F.trim("location")).alias("location"), F.month("time").alias("month")).agg(
         F.avg(kelvin_to_celsius("value_k")).alias("mean_c"), F.count("*").alias("n")
     )
+
+
+def heat_waves(spark: SparkSession, sf_dir: str, hot_tenths: int = 9, min_days: int = 3) -> DataFrame:
+    """Heat waves of each location: runs of at least `min_days` successive hot days.
+
+    A day is hot when `hot_tenths` tenths of all days of the location, or more, were strictly colder.  A day takes its
+    temperature from the latest request that has one.
+    """
+    site = ["location", "lat", "lon"]
+    temps = read_table(spark, sf_dir, "point_series").filter(F.col("parameter") == "avg_t")
+    rows = series_rows(temps.withColumn("location", F.lower(F.trim("location")))).filter("value_k is not null and time is not null")
+    latest = F.max_by("value_k", F.struct("requested_at", "coverage_id", "value_k"))
+    days = rows.groupBy(*site, F.to_date("time").alias("day")).agg(latest.alias("k"))
+    colder = F.rank().over(Window.partitionBy(*site).orderBy("k")) - 1
+    days = days.withColumn("colder", colder).withColumn("n", F.count("*").over(Window.partitionBy(*site)))
+    hot = days.filter(F.col("colder") * 10 >= F.col("n") * hot_tenths)
+    # Successive days keep the same distance to their number.
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy(*site).orderBy("day"))).alias("run")
+    waves = hot.select(*site, "day", "k", run).groupBy(*site, "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("n_days"),
+        F.avg(kelvin_to_celsius("k")).alias("mean_c"), F.max(kelvin_to_celsius("k")).alias("max_c"),
+    )
+    return waves.filter(F.col("n_days") >= min_days).drop("run")
