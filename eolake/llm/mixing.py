@@ -119,8 +119,8 @@ def plan_copies(
 ) -> DataFrame:
     """How many copies of each document the mix takes.
 
-    Columns: doc_id, source, size, source_size, target, copies (0 to `max_rate`) and `rows`, the number of
-    input rows with this id, source and size, which all get the same copies.  Documents without words
+    Columns: doc_id, source, size, source_size, target, copies (0 to `max_rate`), `rows`, the number of input
+    rows with this id, source and size, and `extra`, how many of them get one copy more.  Documents without words
     keep one copy, as they add nothing to any target.  An empty table gives no rows; the result does not
     depend on the order or partitioning of the rows.
     """
@@ -138,17 +138,18 @@ def plan_copies(
     strata = rated.groupBy("source", "source_size", "target", "stratum").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
 
     def take(done: Column, doc: Column) -> Column:
-        words = -doc["minus"] * doc["rows"]
-        due = done["due"] + doc["rate"] * words
-        copies = F.when(words > 0, F.round(F.try_divide(due - done["taken"], words))).otherwise(F.lit(1.0))
-        copies = F.greatest(F.lit(0), F.least(F.lit(int(max_rate)), copies.cast("int")))
+        words = -doc["minus"]
+        due = done["due"] + doc["rate"] * words * doc["rows"]
+        # All rows of the document together.
+        copies = F.when(words > 0, F.round(F.try_divide(due - done["taken"], words))).otherwise(doc["rows"])
+        copies = F.greatest(F.lit(0), F.least(int(max_rate) * doc["rows"], copies.cast("long")))
         return F.struct(
             due.alias("due"),
             (done["taken"] + copies * words).cast("double").alias("taken"),
             F.concat(done["copies"], F.array(copies)).alias("copies"),
         )
 
-    start = F.struct(F.lit(0.0).alias("due"), F.lit(0.0).alias("taken"), F.array().cast("array<int>").alias("copies"))
+    start = F.struct(F.lit(0.0).alias("due"), F.lit(0.0).alias("taken"), F.array().cast("array<long>").alias("copies"))
     chosen = F.aggregate("docs", start, take, lambda done: done["copies"])
     each = F.explode(F.arrays_zip("docs", F.col("copies"))).alias("each")
     return strata.withColumn("copies", chosen).select("source", "source_size", "target", each).select(
@@ -157,8 +158,9 @@ def plan_copies(
         (-F.col("each.docs.minus")).alias("size"),
         "source_size",
         "target",
-        F.col("each.copies").alias("copies"),
+        F.floor(F.col("each.copies") / F.col("each.docs.rows")).cast("int").alias("copies"),
         F.col("each.docs.rows").alias("rows"),
+        (F.col("each.copies") % F.col("each.docs.rows")).alias("extra"),
     )
 
 
@@ -167,12 +169,22 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     All input columns stay; an input column `copy` is replaced.
     """
-    plan = plan_copies(docs, doc_id, text, source, **options).where("copies > 0")
-    plan = plan.select(*(F.col(c).alias(f"_plan_{c}") for c in ("doc_id", "source", "size", "copies")))
+    plan = plan_copies(docs, doc_id, text, source, **options).where("copies + extra > 0").checkpoint()
+    names = ("doc_id", "source", "size", "copies", "extra")
+    plan = plan.select(*(F.col(c).alias(f"_plan_{c}") for c in names))
     same = (
         F.col(doc_id).eqNullSafe(F.col("_plan_doc_id"))
         & F.col(source).eqNullSafe(F.col("_plan_source"))
         & (word_count(text) == F.col("_plan_size"))
     )
     kept = docs.drop("copy")
-    return kept.join(plan, same).select(*kept.columns, F.explode(F.sequence(F.lit(1), "_plan_copies")).alias("copy"))
+    copy = lambda copies: F.explode(F.sequence(F.lit(1), copies)).alias("copy")
+    mixed = kept.join(plan.where("_plan_extra = 0"), same).select(*kept.columns, copy(F.col("_plan_copies")))
+    uneven = plan.where("_plan_extra > 0")
+    if uneven.isEmpty():
+        return mixed
+    # Rows that repeat a document are numbered, and the first ones get a copy more.
+    repeats = Window.partitionBy("_plan_doc_id", "_plan_source", "_plan_size").orderBy(F.xxhash64(text))
+    rows = kept.join(uneven, same).withColumn("_row", F.row_number().over(repeats))
+    copies = F.col("_plan_copies") + (F.col("_row") <= F.col("_plan_extra")).cast("int")
+    return mixed.unionAll(rows.withColumn("_copies", copies).where("_copies > 0").select(*kept.columns, copy(F.col("_copies"))))

@@ -49,10 +49,10 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words the mix takes of each document, beside the size and target of its source."""
     plan = mixing.plan_copies(_table(spark, root, "documents"))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    rows = F.explode(F.sequence(F.lit(1).cast("long"), "rows"))
-    plan = plan.select("doc_id", "size", "source_size", "target", taken, rows.alias("row"))
-    return plan.drop("row")
+    row = F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("row")
+    rows = plan.select("*", row)
+    taken = F.col("size") * (F.col("copies") + (F.col("row") <= F.col("extra")).cast("int"))
+    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -60,7 +60,18 @@ def test_odd_rows_and_repeats(spark):
     assert sum(r["rows"] for r in plan) == len(docs)
     mixed = mix_sources(frame)
     assert mixed.columns == ["doc_id", "text", "source", "n", "copy"]
-    assert mixed.count() == sum(r["rows"] * r["copies"] for r in plan)
+    assert mixed.count() == sum(r["rows"] * r["copies"] + r["extra"] for r in plan)
+
+
+def test_copies_of_a_repeated_document_are_spread(spark):
+    # One source is a single document in 2,000 rows; all together come near the target.
+    docs = [(1, "w " * 50, "a", 0)] * 2000 + [(i, "w " * 50, "b", 0) for i in range(2, 2002)]
+    frame = spark.createDataFrame(docs, SCHEMA)
+    plan = {r["source"]: r for r in plan_copies(frame).collect()}
+    one = plan["a"]
+    assert one["rows"] == 2000 and abs(50 * (2000 * one["copies"] + one["extra"]) - one["target"]) <= 50
+    mixed = mix_sources(frame)
+    assert mixed.where("source = 'a'").count() == 2000 * one["copies"] + one["extra"]
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None, "a", 0)]])
