@@ -170,9 +170,8 @@ def search(
 def page(df: DataFrame, order: Sequence[Column], number: int, size: int) -> DataFrame:
     """Page `number` (from 1) of `size` rows in `order`, with the 1-based overall position."""
     skip = (number - 1) * size
-    top = df.orderBy(*order).limit(skip + size)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return numbered.filter(F.col("position") > skip)
+    placed = numbered(df, order).filter(F.col("position").between(skip + 1, skip + size))
+    return placed.withColumn("position", F.col("position").cast("int"))
 
 
 def first_link(rel: str) -> Column:

@@ -20,11 +20,13 @@ def confusion_counts(preds: DataFrame, classes: dict[str, int], by: str = "model
     """Counts of every (label, predicted) pair of each model over its K x K class grid, zeros included.
 
     The grid is generated from the models present and their class counts (K x K rows per model,
-    bounded by the class count), then left-joined with the observed counts.
+    bounded by the class count), then left-joined with the observed counts.  A model without a known
+    class count has the classes up to the greatest one seen.
     """
     k_map = F.create_map(*[x for m, k in classes.items() for x in (F.lit(m), F.lit(k))])
     counts = preds.groupBy(by, "label", "predicted").agg(F.count("*").alias("n"))
-    models = preds.select(by).distinct().withColumn("_k", F.element_at(k_map, F.col(by))).filter(F.col("_k").isNotNull())
+    seen = preds.groupBy(by).agg((F.greatest(F.max("label"), F.max("predicted")) + 1).alias("_seen"))
+    models = seen.select(by, F.coalesce(F.element_at(k_map, F.col(by)), "_seen").alias("_k"))
     grid = models.select(
         by, F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("label"), "_k"
     ).select(by, "label", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("predicted"))

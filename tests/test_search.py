@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eolake.operators.catalog import numbered, search
+from eolake.operators.catalog import numbered, page, search
+from eolake.operators.metrics import confusion_counts
 from eolake.plans.catalogue import search_by_request
 
 SCHEMA = (
@@ -43,3 +44,18 @@ def test_requests_number_their_hits_from_one(spark):
     for name in ("ids", "area", "clear"):
         places = sorted(r["position"] for r in hits if r["request"] == name)
         assert places and places == list(range(1, len(places) + 1))
+
+
+def test_deep_pages(spark):
+    # Made-up rows.
+    rows = spark.createDataFrame([(i * 7919 % 10007,) for i in range(10007)], "v int").repartition(5)
+    for number in (1, 150, 201):
+        got = sorted(map(tuple, page(rows, [F.col("v").asc()], number, 50).select("position", "v").collect()))
+        assert got == [(v + 1, v) for v in range((number - 1) * 50, min(number * 50, 10007))]
+
+
+def test_confusion_of_a_model_without_known_classes(spark):
+    # Made-up predictions.
+    preds = spark.createDataFrame([("new", 0, 1), ("new", 0, 1), ("old", 1, 1)], "model string, label int, predicted int")
+    got = {tuple(r)[:3]: r["n"] for r in confusion_counts(preds, {"old": 2}).collect()}
+    assert len(got) == 8 and got["new", 0, 1] == 2 and got["old", 1, 1] == 1 and sum(got.values()) == 3
