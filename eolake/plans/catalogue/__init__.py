@@ -34,6 +34,7 @@ from eolake.operators.catalog import (
     text_match,
 )
 from eolake.operators.cells import search_box, store_by_cell
+from eolake.operators.coverage import clear_mosaic, matchups, scenes
 from eolake.operators.ingest import upsert_items
 from eolake.session import work_dir
 from eolake.sources import read_table
@@ -370,3 +371,27 @@ def site_clear_scene_gaps(spark: SparkSession, sf_dir: str, cloud_below: float =
         "s.location", "s.lat", "s.lon", F.coalesce("n_scenes", F.lit(0)).alias("n_scenes"),
         "first_scene", "last_scene", "longest_gap_days",
     )
+
+
+def clear_mosaic_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each map cell and month, the covering scene with the fewest clouds.
+
+    The plan is stored, and beside it the scenes to order in each month, which `scenes_to_order` reads.
+    """
+    target = work_dir(spark, "mosaic_plan", sf_dir)
+    clear_mosaic(scenes(items(spark, sf_dir))).write.mode("overwrite").parquet(target)
+    plan = spark.read.parquet(target)
+    plan.select("month", "item_id").distinct().write.mode("overwrite").parquet(work_dir(spark, "mosaic_orders", sf_dir))
+    return plan
+
+
+def scenes_to_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distinct scenes that the last mosaic plan of a folder takes, by month."""
+    return spark.read.parquet(work_dir(spark, "mosaic_orders", sf_dir))
+
+
+def scene_matchups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Radar and optical scenes that show the same ground within a day."""
+    found = scenes(items(spark, sf_dir)).withColumn("instrument", F.lower(F.trim("instrument")))
+    pairs = matchups(found.where("instrument = 'c-sar'"), found.where("instrument = 'msi'"))
+    return pairs.withColumnsRenamed({"left_id": "radar_id", "right_id": "optical_id"})

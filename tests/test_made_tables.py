@@ -118,3 +118,30 @@ def test_box_search_reads_only_near_files(spark, tmp_path):
         assert {r["item_id"] for r in found.collect()} == want
     cells = items.select(cell(items["bbox"])).distinct().count()
     assert len(found.inputFiles()) >= 1 and len(set(cells_near(*box))) < 70 < cells
+
+
+def test_mosaic_takes_the_clearest_scene(spark, tmp_path):
+    box = [0.0, 0.0, 0.375, 0.2]
+    keys = ("item_id", "cloud_cover", "datetime", "bbox", "updated")
+    rows = [("a", 10.0, at(1), box, at(0)), ("b", 5.0, at(2), box, at(0)), ("b", 50.0, at(2), box, at(1))]
+    # As clear as "a" and later; missing cloud cover, time or place; another month; between two centres.
+    rows += [("c", 10.0, at(3), [0.2, 0.1, 0.4, 0.2], at(0)), ("d", float("nan"), at(3), box, at(0)), ("e", 1.0, None, box, at(0))]
+    rows += [("f", 1.0, at(3), None, at(0)), ("g", 7.0, dt.datetime(2024, 7, 1), [0.1, 0.1, 0.2, 0.2], at(0))]
+    rows += [("h", 0.0, at(3), [0.13, 0.13, 0.14, 0.14], at(0))]
+    write_table(spark, tmp_path, "catalog_items", [dict(zip(keys, r)) for r in rows])
+    got = sorted(tuple(r) for r in catalogue.clear_mosaic_plan(spark, str(tmp_path)).collect())
+    june, july = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
+    assert got == [(june, 0.125, 0.125, "a", 10.0, 2), (june, 0.125, 0.375, "c", 10.0, 3), (july, 0.125, 0.125, "g", 7.0, 1)]
+    ordered = catalogue.scenes_to_order(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in ordered) == [(june, "a"), (june, "c"), (july, "g")]
+
+
+def test_radar_meets_optical_scenes(spark, tmp_path):
+    keys = ("item_id", "instrument", "datetime", "bbox", "cloud_cover", "updated")
+    rows = [("r", " C-SAR", at(12, 2), [0.0, 0.0, 9.0, 9.0], None, at(0))]
+    rows += [("inside", "msi", at(12, 3), [4.0, 4.0, 4.5, 4.5], 3.0, at(0)), ("corner", "MSI", at(6, 2), [9.0, 9.0, 10.0, 10.0], None, at(0))]
+    rows += [("around", "msi", at(12, 1), [-9.0, -9.0, 30.0, 30.0], 1.0, at(0)), ("late", "msi", at(13, 3), [0.0, 0.0, 9.0, 9.0], 1.0, at(0))]
+    rows += [("beside", "msi", at(12, 2), [9.1, 0.0, 10.0, 9.0], 1.0, at(0)), ("nowhere", "msi", at(12, 2), None, 1.0, at(0))]
+    write_table(spark, tmp_path, "catalog_items", [dict(zip(keys, r)) for r in rows])
+    got = sorted(tuple(r) for r in catalogue.scene_matchups(spark, str(tmp_path)).collect())
+    assert got == [("r", "around", -24.0, 1.0), ("r", "corner", -6.0, None), ("r", "inside", 24.0, 3.0)]
