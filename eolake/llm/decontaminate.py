@@ -8,6 +8,7 @@ A benchmark larger than one broadcast is taken in shards, one pass over the docu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,34 +37,86 @@ HIT_FIELDS = {
 }
 
 
+@dataclass
+class _Windows:
+    """Distinct windows of one length, by hash: the first word of each, and `items[bounds[i]:bounds[i + 1]]` that hold it."""
+
+    hashes: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+    items: np.ndarray
+
+
 class WindowSet:
-    """The windows of some benchmark items, by their length in words."""
-
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
-        self.owners: dict[int, dict[bytes, list[str]]] = {}
-        hashes: dict[int, list[np.ndarray]] = {}
-        for item, text in items:
-            for piece in text_slices(pa.array([text], pa.string())):
-                data = LOWER[piece.data]
-                starts, ends, _ = find_words(data, piece.offsets, ALPHANUMERIC)
-                if not len(starts):
-                    continue
-                length = min(window, len(starts))
-                hashes.setdefault(length, []).append(hash_windows(hash_words(data, starts, ends), length))
-                owners = self.owners.setdefault(length, {})
-                for i in range(len(starts) - length + 1):
-                    owners.setdefault(_phrase(data, starts, ends, i, length), []).append(item)
-        self.hashes = {length: np.unique(np.concatenate(found)) for length, found in hashes.items()}
+    """The windows of some benchmark items, by their length in words.
+
+    The words are kept once, in arrays; a window is a place in them.  So a worker needs about five bytes for each
+    byte of benchmark text.
+    """
+
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+        self.names = [name for name, _ in items]
+        texts, sizes, hashes, counts = [np.zeros(0, np.uint8)], [[0]], [np.zeros(0, np.uint64)], [[0]]
+        for piece in text_slices(pa.array([text for _, text in items], pa.string())):
+            data = LOWER[piece.data]
+            starts, ends, first = find_words(data, piece.offsets, ALPHANUMERIC)
+            hashes.append(hash_words(data, starts, ends))
+            kept = ALPHANUMERIC[data]
+            data[ends], kept[ends] = 0x20, True
+            texts.append(data[kept])
+            sizes.append(ends - starts + 1)
+            counts.append(np.diff(first))
+        self.text = np.concatenate(texts)
+        self.begins = _small(np.cumsum(np.concatenate(sizes)))
+        first = np.cumsum(np.concatenate(counts))
+        lengths = np.minimum(np.diff(first), window)
+        words = np.concatenate(hashes)
+        # Windows that share a hash with a different one; hardly ever any.
+        self.clashes: dict[bytes, set[int]] = {}
+        self.windows = {
+            length: self._collect(words, first, np.flatnonzero(lengths == length), length)
+            for length in np.unique(lengths[lengths > 0]).tolist()
+        }
+
+    def _collect(self, words: np.ndarray, first: np.ndarray, own: np.ndarray, length: int) -> _Windows:
+        each = first[own + 1] - first[own] - length + 1
+        places = _small(np.arange(each.sum()) + np.repeat(first[own] - np.cumsum(each) + each, each))
+        items = np.repeat(own.astype(np.int32), each)
+        hashes = hash_windows(words, length)[places]
+        order = np.argsort(hashes, kind="stable")
+        hashes, places, items = hashes[order], places[order], items[order]
+        fresh = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+        run, leaders = np.cumsum(fresh) - 1, places[fresh]
+        same = np.ones(len(run), dtype=bool)
+        for i in np.flatnonzero(~fresh).tolist():
+            phrase = self.phrase(places[i], length)
+            if phrase != self.phrase(leaders[run[i]], length):
+                self.clashes.setdefault(phrase, set()).add(int(items[i]))
+                same[i] = False
+        run, items = run[same], items[same]
+        once = np.concatenate(([True], (run[1:] != run[:-1]) | (items[1:] != items[:-1])))
+        run, items = run[once], items[once]
+        bounds = _small(np.searchsorted(run, np.arange(len(leaders) + 1)))
+        return _Windows(hashes[fresh], leaders, bounds, items)
+
+    def phrase(self, place: int, length: int) -> bytes:
+        """The words of a window, with one blank between them."""
+        return self.text[self.begins[place] : self.begins[place + length] - 1].tobytes()
 
     def filters(self) -> dict[int, np.ndarray]:
         """For each length, a table that tells most absent windows by their low bits."""
         out = {}
-        for length, hashes in self.hashes.items():
+        for length, own in self.windows.items():
             out[length] = np.zeros(1 << FILTER_BITS, dtype=bool)
-            out[length][hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
+            out[length][own.hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
         return out
 
 
+def _small(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in four bytes each where they fit."""
+    return values.astype(np.int32) if values.max(initial=0) < 1 << 31 else values
+
+
 def _phrase(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: int, length: int) -> bytes:
     return b" ".join(data[starts[i] : ends[i]].tobytes() for i in range(first, first + length))
 
@@ -75,18 +128,26 @@ def _hits(piece, windows: WindowSet, filters: dict[int, np.ndarray], runs: list,
     hashes = hash_words(data, starts, ends)
     change = np.zeros(len(starts) + 1, dtype=np.int64)
     touched: dict[int, set] = {}
-    for length, known in windows.hashes.items():
+    for length, known in windows.windows.items():
         found = hash_windows(hashes, length)
         at = np.flatnonzero(filters[length][found & np.uint64((1 << FILTER_BITS) - 1)])
-        at = at[known[np.minimum(np.searchsorted(known, found[at]), len(known) - 1)] == found[at]]
+        window = np.minimum(np.searchsorted(known.hashes, found[at]), len(known.hashes) - 1)
         text = np.searchsorted(first, at, "right") - 1
-        whole = at + length <= first[text + 1]
-        for i, row in zip(at[whole].tolist(), text[whole].tolist()):
-            owners = windows.owners[length].get(_phrase(data, starts, ends, i, length))
-            if owners:
-                change[i] += 1
-                change[i + length] -= 1
-                touched.setdefault(row, set()).update(owners)
+        real = (known.hashes[window] == found[at]) & (at + length <= first[text + 1])
+        met = set()
+        for i, row, k in zip(at[real].tolist(), text[real].tolist(), window[real].tolist()):
+            phrase = _phrase(data, starts, ends, i, length)
+            if phrase == windows.phrase(known.places[k], length):
+                # A window that a text repeats names its items once.
+                owners = () if (row, k) in met else known.items[known.bounds[k] : known.bounds[k + 1]].tolist()
+                met.add((row, k))
+            elif phrase in windows.clashes:
+                owners = windows.clashes[phrase]
+            else:
+                continue
+            change[i] += 1
+            change[i + length] -= 1
+            touched.setdefault(row, set()).update(windows.names[item] for item in owners)
     hit = np.cumsum(change[:-1]) > 0
     for row, owners in touched.items():
         own = np.concatenate(([False], hit[first[row] : first[row + 1]], [False]))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from eolake.llm import decontaminate
 from eolake.llm.decontaminate import cut_hits, drop_contaminated, find_benchmark_hits, hit_words
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -85,3 +88,16 @@ def test_items_without_an_identifier(spark):
     docs = spark.createDataFrame([(1, "one two three four five")], "doc_id long, text string")
     row = find_benchmark_hits(docs, items).first()
     assert row["hit_items"] == [None, "b"] and row["hit_runs"] == [0, 4]
+
+
+def test_windows_with_equal_hashes_stay_apart(monkeypatch):
+    whole = decontaminate.hash_windows
+    monkeypatch.setattr(decontaminate, "hash_windows", lambda hashes, length: whole(hashes, length) & np.uint64(1))
+    items = [*ITEMS, (11, "one two three four one two three four"), (12, "two three four five")]
+    windows = decontaminate.WindowSet([(str(i), text) for i, text in items], 4)
+    texts = [text for _, text in DOCS]
+    runs, found, counts = [[] for _ in texts], [[] for _ in texts], []
+    for piece in decontaminate.text_slices(pa.array(texts, pa.string())):
+        counts += decontaminate._hits(piece, windows, windows.filters(), runs, found).tolist()
+    hits = [sum(run[1::2]) - sum(run[0::2]) for run in runs]
+    assert list(zip(counts, hits, found)) == [(n, h, sorted(f)) for n, h, f in expected(DOCS, items, 4)]
