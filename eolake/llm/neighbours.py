@@ -3,6 +3,9 @@
 A few rounds of random signs and Hadamard transforms rotate every vector; its bucket is the signed axis
 it then lies closest to.  Each of several tables has its own rotation.  A query looks into the buckets
 of its closest axes in every table, and what it finds there is ranked by the exact cosine.
+
+Larger tables join a second rotation to the bucket, of which ever more coordinates count, so that a query meets
+an ever smaller share of the vectors; more tables and probes make up for the neighbours that this parts.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ TABLES = 8
 PROBES = 10
 ROUNDS = 3
 BUCKET_ROWS = 1 << 13
+JOINED_ROWS = 1 << 13
 QUERY_ROWS = 1 << 16
 SEED = 11
 
@@ -38,15 +42,37 @@ def _rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return out
 
 
-def closest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
-    """The `count` signed axes closest to each vector in one table, nearest first."""
+def _axes(vectors: np.ndarray, seed: tuple[int, ...], joined: int | None = None) -> np.ndarray:
+    """How far each vector reaches along the signed axes of a rotation, or of its first `joined` coordinates."""
     width = 1 << max(0, vectors.shape[1] - 1).bit_length()
-    signs = np.random.default_rng((SEED, table)).choice([-1.0, 1.0], (ROUNDS, width))
-    turned = _rotate(vectors, signs)
-    both = np.concatenate((turned, -turned), axis=1)
+    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (ROUNDS, width))
+    turned = _rotate(vectors, signs)[:, :joined]
+    return np.concatenate((turned, -turned), axis=1)
+
+
+def closest_buckets(vectors: np.ndarray, table: int, count: int, joined: int = 0) -> np.ndarray:
+    """The `count` buckets (fewer, if there are fewer) of one table that lie closest to each vector.
+
+    A bucket is a signed axis of one rotation and, with `joined`, one of that many coordinates of a second.
+    """
+    axes = _axes(vectors, (SEED, table))
+    if not joined:
+        if count == 1:
+            return axes.argmax(axis=1)[:, None]
+        return np.argsort(-axes, axis=1, kind="stable")[:, :count]
+    others = _axes(vectors, (SEED, table, 1), joined)
     if count == 1:
-        return both.argmax(axis=1)[:, None]
-    return np.argsort(-both, axis=1, kind="stable")[:, :count]
+        return (axes.argmax(axis=1) * others.shape[1] + others.argmax(axis=1))[:, None]
+    found = []
+    for lo in range(0, len(vectors), 256):
+        # A bucket is as far as its axes fall short of the closest ones.
+        short = [(x.max(axis=1)[:, None] - x) ** 2 for x in (axes[lo : lo + 256], others[lo : lo + 256])]
+        near = [np.argsort(x, axis=1, kind="stable")[:, :count] for x in short]
+        first, second = (np.take_along_axis(x, at, axis=1) for x, at in zip(short, near))
+        both = (first[:, :, None] + second[:, None, :]).reshape(len(first), -1)
+        names = (near[0][:, :, None] * others.shape[1] + near[1][:, None, :]).reshape(len(first), -1)
+        found.append(np.take_along_axis(names, np.argsort(both, axis=1, kind="stable")[:, :count], axis=1))
+    return np.concatenate(found)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -99,15 +125,16 @@ def nearest(
     Both frames hold a unique long id and an array of numbers; a query never finds the row of its own
     id.  Vectors that are null, zero or hold null or non-finite components take no part, nor do pairs of
     different length.  A query for which the probed buckets hold fewer than `k` others is compared with
-    all vectors.
+    all vectors.  From 16,384 vectors on, each doubling doubles the joined coordinates, up to their length, and
+    adds one table and `probes` probes.
     """
     rows = vectors.where(usable(vector)).select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"))
     asked = queries.where(usable(vector)).select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"))
     item = rows.schema["vector"].dataType.simpleString()
-    schema = f"bucket int, part int, slice int, query boolean, id long, vector {item}"
+    schema = f"bucket long, part int, slice int, query boolean, id long, vector {item}"
 
-    def place(frame: DataFrame, asks: bool, count: int, parts: dict, slices: dict) -> DataFrame:
-        """Rows with the buckets of their `count` closest axes; `parts` and `slices` split large buckets."""
+    def place(frame: DataFrame, asks: bool, tables: int, count: int, joined: int, parts: dict, slices: dict) -> DataFrame:
+        """Rows with their `count` closest buckets of each table; `parts` and `slices` split large buckets."""
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -117,8 +144,8 @@ def nearest(
                     own = np.flatnonzero(sizes == size)
                     matrix = _matrix(batch.column(1).take(pa.array(own)))
                     for table in range(tables):
-                        for axes in closest_axes(matrix, table, count).T:
-                            yield from spread(batch, ids, own, axes + (table << 16))
+                        for buckets in closest_buckets(matrix, table, count, min(joined, size)).T:
+                            yield from spread(batch, ids, own, buckets + (table << 40))
 
         def spread(batch: pa.RecordBatch, ids: np.ndarray, own: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
             # A vector goes to its own part for every slice of queries, a query to its slice of every part.
@@ -129,7 +156,7 @@ def nearest(
             every = np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
             fixed = (mix(ids[own].view(np.uint64) + np.uint64(1)) % split)[at]
             part, piece = (every, fixed) if asks else (fixed, every)
-            columns = [pa.array(x.astype(np.int32)) for x in (buckets[at], part, piece)]
+            columns = [pa.array(buckets[at]), *(pa.array(x.astype(np.int32)) for x in (part, piece))]
             taken = pa.array(own[at])
             columns += [pa.array(np.full(len(at), asks)), batch.column(0).take(taken), batch.column(1).take(taken)]
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "slice", "query", "id", "vector"])
@@ -148,19 +175,23 @@ def nearest(
                 found.append(_rank(*pick(own), *pick(other), k))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
-    def search(asked: DataFrame, count: int) -> DataFrame:
-        sizes = place(rows, False, 1, {}, {}).groupBy("bucket").count().collect()
-        parts = {r["bucket"]: -(-r["count"] // BUCKET_ROWS) for r in sizes}
-        sizes = place(asked, True, count, {}, {}).groupBy("bucket").count().collect()
-        slices = {r["bucket"]: -(-r["count"] // QUERY_ROWS) for r in sizes}
-        met = place(rows, False, 1, parts, slices).union(place(asked, True, count, parts, slices))
+    def search(asked: DataFrame, tables: int, count: int, joined: int) -> DataFrame:
+        def pieces(frame: DataFrame, asks: bool, most: int, count: int) -> dict:
+            """Into how many pieces the buckets with more than `most` rows are split."""
+            sizes = place(frame, asks, tables, count, joined, {}, {}).groupBy("bucket").count().where(F.col("count") > most)
+            return {r["bucket"]: -(-r["count"] // most) for r in sizes.collect()}
+
+        split = pieces(rows, False, BUCKET_ROWS, 1), pieces(asked, True, QUERY_ROWS, count)
+        met = place(rows, False, tables, 1, joined, *split).union(place(asked, True, tables, count, joined, *split))
         return met.groupBy("bucket", "part", "slice").applyInArrow(rank, "query_id long, vec_id long, score double").distinct()
 
-    found = search(asked, probes).checkpoint()
+    total, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    doublings = min(max(0, (total // JOINED_ROWS).bit_length() - 1), ((width or 1) - 1).bit_length())
+    found = search(asked, tables + doublings, probes * (1 + doublings), 1 << doublings if doublings else 0).checkpoint()
     full = found.groupBy("query_id").count().where(F.col("count") >= k)
     few = asked.join(full, asked["id"] == full["query_id"], "left_anti").checkpoint()
     if not few.isEmpty():
-        width = few.agg(F.max(F.size("vector"))).first()[0]
-        found = found.union(search(few, 2 << (width - 1).bit_length())).distinct()
+        # All buckets of one table hold every vector.
+        found = found.union(search(few, 1, 2 << ((width or 1) - 1).bit_length(), 0)).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

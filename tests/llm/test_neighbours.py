@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from eolake.llm.neighbours import nearest
+from eolake.llm import neighbours
+from eolake.llm.neighbours import closest_buckets, nearest
 
 
 def brute(vectors, queries, k):
@@ -20,7 +22,9 @@ def brute(vectors, queries, k):
     return out
 
 
-def test_recall_and_ties(spark):
+@pytest.mark.parametrize("joined_rows", [neighbours.JOINED_ROWS, 900])
+def test_recall_and_ties(spark, monkeypatch, joined_rows):
+    monkeypatch.setattr(neighbours, "JOINED_ROWS", joined_rows)
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=24).astype(np.float32).tolist() for i in range(3000)}
     vectors |= {i: vectors[0] for i in range(3000, 3900)}
@@ -41,3 +45,20 @@ def test_unusable_vectors_and_few_candidates(spark):
     got = [tuple(r) for r in nearest(frame, frame.where("vec_id in (0, 1)")).orderBy("rank").collect()]
     assert [(r[1], r[2], round(r[3], 9)) for r in got] == [(1, 7, 0.5), (2, 6, -1.0)]
     assert nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_larger_tables_meet_a_smaller_share():
+    vectors = np.random.default_rng(4).normal(size=(40000, 64))
+    asked, shares = vectors[:50], []
+    for tables, probes, joined in ((8, 10, 0), (10, 30, 4)):
+        met = np.zeros((len(asked), len(vectors)), dtype=bool)
+        for table in range(tables):
+            own = closest_buckets(vectors, table, 1, joined)[:, 0]
+            probed = closest_buckets(asked, table, probes, joined)
+            assert (probed[:, 0] == own[:50]).all() and all(len(set(p)) == probes for p in probed.tolist())
+            met |= np.stack([np.isin(own, p) for p in probed])
+        cosine = asked @ (vectors / np.linalg.norm(vectors, axis=1)[:, None]).T
+        top = np.argsort(-cosine, axis=1)[:, 1:6]
+        assert np.take_along_axis(met, top, axis=1).mean() >= 0.9
+        shares.append(met.mean())
+    assert shares[1] < 0.65 * shares[0]
