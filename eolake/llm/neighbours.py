@@ -4,8 +4,9 @@ A few rounds of random signs and Hadamard transforms rotate every vector; its bu
 it then lies closest to.  Each of several tables has its own rotation.  A query looks into the buckets
 of its closest axes in every table, and what it finds there is ranked by the exact cosine.
 
-Larger tables join a second rotation to the bucket, of which ever more coordinates count, so that a query meets
-an ever smaller share of the vectors; more tables and probes make up for the neighbours that this parts.
+Where buckets would outgrow one task, a second rotation is joined to them, of which ever more coordinates count, so
+that a query meets an ever smaller share of the vectors; more tables and probes make up for the neighbours that this
+parts.  Smaller tables do without, because more probes would cost them more than comparing does.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ TABLES = 8
 PROBES = 10
 ROUNDS = 3
 BUCKET_ROWS = 1 << 13
-JOINED_ROWS = 1 << 13
 QUERY_ROWS = 1 << 16
 SEED = 11
 
@@ -125,8 +125,8 @@ def nearest(
     Both frames hold a unique long id and an array of numbers; a query never finds the row of its own
     id.  Vectors that are null, zero or hold null or non-finite components take no part, nor do pairs of
     different length.  A query for which the probed buckets hold fewer than `k` others is compared with
-    all vectors.  From 16,384 vectors on, each doubling doubles the joined coordinates, up to their length, and
-    adds one table and `probes` probes.
+    all vectors.  From BUCKET_ROWS vectors for each axis on (about a million of length 64), each
+    doubling doubles the joined coordinates, up to their length, and adds one table and `probes` probes.
     """
     rows = vectors.where(usable(vector)).select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"))
     asked = queries.where(usable(vector)).select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"))
@@ -186,12 +186,13 @@ def nearest(
         return met.groupBy("bucket", "part", "slice").applyInArrow(rank, "query_id long, vec_id long, score double").distinct()
 
     total, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    doublings = min(max(0, (total // JOINED_ROWS).bit_length() - 1), ((width or 1) - 1).bit_length())
+    axes = 2 << ((width or 1) - 1).bit_length()
+    doublings = min((total // (BUCKET_ROWS * axes)).bit_length(), axes.bit_length() - 2)
     found = search(asked, tables + doublings, probes * (1 + doublings), 1 << doublings if doublings else 0).checkpoint()
     full = found.groupBy("query_id").count().where(F.col("count") >= k)
     few = asked.join(full, asked["id"] == full["query_id"], "left_anti").checkpoint()
     if not few.isEmpty():
         # All buckets of one table hold every vector.
-        found = found.union(search(few, 1, 2 << ((width or 1) - 1).bit_length(), 0)).distinct()
+        found = found.union(search(few, 1, axes, 0)).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -22,9 +22,9 @@ def brute(vectors, queries, k):
     return out
 
 
-@pytest.mark.parametrize("joined_rows", [neighbours.JOINED_ROWS, 900])
-def test_recall_and_ties(spark, monkeypatch, joined_rows):
-    monkeypatch.setattr(neighbours, "JOINED_ROWS", joined_rows)
+@pytest.mark.parametrize("bucket_rows", [neighbours.BUCKET_ROWS, 20])
+def test_recall_and_ties(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", bucket_rows)
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=24).astype(np.float32).tolist() for i in range(3000)}
     vectors |= {i: vectors[0] for i in range(3000, 3900)}
