@@ -138,7 +138,10 @@ GRANT = "(?:licensed|released|distributed|available|published|provided|covered)
 
 
 class Rule(NamedTuple):
-    """A signature: `number` orders rules of one priority, `keyword` stands in every lower-case text it can match."""
+    """A signature: `number` orders rules of one priority, `keyword` stands in every lower-case text it can match.
+
+    All `runs` stand in such a text once single blanks separate its words.
+    """
 
     number: int
     priority: int
@@ -146,6 +149,7 @@ class Rule(NamedTuple):
     label: str
     keyword: str
     pattern: str
+    runs: list[str]
 
 
 def compiled(words: str) -> str:
@@ -163,6 +167,14 @@ def pieces(words: str) -> list[str]:
     return [piece for piece in found if piece]
 
 
+def runs(words: str) -> list[str]:
+    """Stretches of plain text that every match of the pattern has, longest first."""
+    while (fewer := re.sub("\\([^()]*\\)[?*]?", "|", words)) != words:
+        words = fewer
+    plain = re.split("\\[[^]]*\\][?*]?|[^|][?*]|[|]", words)
+    return sorted({run for run in plain if run.strip()}, key=lambda run: (-len(run), run))
+
+
 def keyword(words: str) -> str:
     """The most telling piece of a pattern: the longest that is not the word licence."""
     return max(pieces(words), key=lambda piece: (not piece.startswith("licen") and len(piece) > 1, len(piece)))
@@ -186,7 +198,7 @@ def rules() -> list[Rule]:
     """All signatures, most trusted kinds first."""
     found = []
     for label, name, tag, link in LICENCES + commons():
-        found += [("notice", label, f"{GRANT}(?:{name})", keyword(name)), ("name", label, name, keyword(name))]
+        found += [("notice", label, f"{GRANT}{name}", keyword(name)), ("name", label, name, keyword(name))]
         if tag:
             tag = f"spdx licen[sc]e identifier {tag}(?: only| or later)?"
             found += [("tag", label, tag, "identifier"), ("link", label, f"https? (?:www )?{link}", keyword(link))]
@@ -195,6 +207,6 @@ def rules() -> list[Rule]:
     kinds = list(KINDS)
     found.sort(key=lambda rule: kinds.index(rule[0]))
     return [
-        Rule(number, kinds.index(kind) + 1, kind, label, word, compiled(words))
+        Rule(number, kinds.index(kind) + 1, kind, label, word, compiled(words), runs(words))
         for number, (kind, label, words, word) in enumerate(found)
     ]

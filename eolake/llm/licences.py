@@ -1,8 +1,9 @@
 """Find licences in documents by ordered signatures.
 
 Hundreds of patterns would be slow to try on every text.  A text is first searched for a few pieces of words, one
-of which every pattern needs, then for the keyword of each pattern, and only the patterns of its keywords are tried.  Where matches overlap, a match that lies within
-one of the same or a higher priority is set aside: the name inside a notice says less than the notice.
+of which every pattern needs, then for the keyword of each pattern, and only those patterns of its keywords are tried
+whose plain stretches it has too.  Where matches overlap, a match that lies within one of the same or a higher priority
+is set aside: the name inside a notice says less than the notice.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ def find_licences(
     everything outside ASCII.  Null and empty texts have no words; repeated rows give the same row each.
     """
     signatures = rules() if signatures is None else signatures
-    table = docs.sparkSession.createDataFrame(signatures, "number int, priority int, kind string, label string, keyword string, pattern string")
+    table = docs.sparkSession.createDataFrame(signatures, "number int, priority int, kind string, label string, keyword string, pattern string, runs array<string>")
     keywords = sorted({rule.keyword for rule in signatures})
-    lower = F.lower("_text")
     gate = F.lit(False)
     for piece in GATES:
-        gate |= F.contains(lower, F.lit(piece))
-    has = F.array_compact(F.array(*(F.when(F.contains(lower, F.lit(k)), F.lit(k)) for k in keywords)))
-    rows = docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text")).select(
+        gate |= F.contains("_lower", F.lit(piece))
+    has = F.array_compact(F.array(*(F.when(F.contains("_lower", F.lit(k)), F.lit(k)) for k in keywords)))
+    texts = docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    rows = texts.withColumn("_lower", F.lower("_text")).select(
         "_id",
         # The checkpoint below keeps these numbers, so that texts need no shuffle.
         F.monotonically_increasing_id().alias("_row"),
@@ -42,8 +43,11 @@ def find_licences(
     )
     found = rows.withColumn("_text", F.when(F.size("keywords") > 0, F.col("_text"))).checkpoint()
 
-    tried = found.select("_row", "_text", F.explode("keywords").alias("keyword"))
-    tried = tried.join(F.broadcast(table), "keyword").where(F.rlike("_text", F.col("pattern")))
+    blanks = F.regexp_replace(F.lower("_text"), f"{BETWEEN}+", " ").alias("_words")
+    tried = found.where(F.size("keywords") > 0).select("_row", "_text", blanks, "keywords")
+    tried = tried.select("_row", "_text", "_words", F.explode("keywords").alias("keyword"))
+    has_all = F.forall("runs", lambda run: F.contains("_words", run))
+    tried = tried.join(F.broadcast(table), "keyword").where(has_all).where(F.rlike("_text", F.col("pattern")))
     words = lambda part: F.coalesce(F.regexp_count(part, F.lit(f"{WORD}+")), F.lit(0)).cast("long")
     parts = F.arrays_zip(
         F.split("_text", F.col("pattern"), -1).alias("gap"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from eolake.llm.licence_rules import GATES, PHRASES, SENTENCES, keyword, pieces, rules
+from eolake.llm.licence_rules import GATES, PHRASES, SENTENCES, keyword, pieces, rules, runs
 from eolake.llm.licences import find_licences
 
 TEXTS = {
@@ -64,5 +64,14 @@ def test_signatures():
     assert keyword("(?:gnu )?general public licen[sc]e(?: v?3)?") == "general"
 
 
+def test_only_patterns_whose_plain_stretches_stand_in_a_text_are_tried():
+    assert runs("(?:gnu )?general public licen[sc]e (?:v|version )?3(?: 0)?") == ["general public licen", "e ", "3"]
+    assert runs("beer ?ware licen[sc]e") == ["ware licen", "beer", "e"]
+    assert all(rule.runs for rule in rules())
+    text = "released under the mit license see the cc by page 1 0"
+    tried = [r for r in rules() if r.keyword in text and all(run in text for run in r.runs)]
+    assert {r.label for r in tried} == {"mit", "cc-by", "cc0-1.0"}
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
