@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+PIXELS_PER_TASK = 50_000
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM) -> Column:
@@ -47,6 +48,15 @@ def grid_targets(points: DataFrame, by: Sequence[str], step: float) -> DataFrame
     return rows.select(*by, "lat_i", F.explode(F.sequence("_lon0", "_lon1")).alias("lon_i"))
 
 
+def deal_pixels(pixels: DataFrame, by: Sequence[str], per_task: int = PIXELS_PER_TASK) -> DataFrame:
+    """The same pixels in tasks of about `per_task`, however large the files are, those of one place together.
+
+    Every pixel becomes many candidates within its task.
+    """
+    tasks = max(int(pixels.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pixels.count() // per_task))
+    return pixels.repartition(tasks, *by, F.floor("lat"), F.floor("lon"))
+
+
 def pixel_candidates(pixels: DataFrame, by: Sequence[str], step: float, radius_km: float) -> DataFrame:
     """(pixel, grid node) pairs for every node within `radius_km` of the pixel.
 
@@ -101,7 +111,7 @@ def nearest_resample(
         *by, F.col(id_col).alias("pix_id"), "lat", "lon", F.col(value_col).alias("value")
     )
     targets = grid_targets(located, by, step)
-    candidates = pixel_candidates(located, by, step, radius_km)
+    candidates = pixel_candidates(deal_pixels(located, by), by, step, radius_km)
     best = candidates.groupBy(*by, "lat_i", "lon_i").agg(
         F.min_by(F.struct("pix_id", "value", "dist_km"), F.struct("dist_km", "pix_id")).alias("_best")
     )

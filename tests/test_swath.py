@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from eolake.operators.swath import nearest_resample
+from eolake.operators.swath import deal_pixels, nearest_resample
 
 
 def _brute_force(pixels, step=0.1, radius=20.0):
@@ -71,3 +71,10 @@ def test_nearest_resample_matches_brute_force(spark, name):
     expected = _brute_force(rows)
     assert set(got) == set(expected)
     assert got == expected
+
+
+def test_one_large_file_is_dealt_to_many_tasks(spark):
+    place = "'p' as pass_id, id as pix_id, id % 40 / 1.0 as lat, id % 50 / 1.0 as lon"
+    pixels = spark.range(4000, numPartitions=1).selectExpr(*place.split(", "))
+    sizes = deal_pixels(pixels, ["pass_id"], per_task=100).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 4000 and len(sizes) == 40 and max(sizes) < 400
