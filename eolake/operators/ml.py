@@ -81,28 +81,46 @@ CANDIDATE_SCHEMA = StructType([
 ])
 
 
-def _local_top_k(k: int, chunk: int = 1024):
+def _local_top_k(k: int, chunk: int = 512, width: int = 4096):
     """Pandas function: for every query row of the group, its k nearest reference rows.
 
-    Distances are screened with the matrix form |q|^2 + |r|^2 - 2 q.r (memory chunk x refs), then
-    every reference within a rounding margin of the k-th screened distance is re-measured exactly
-    as a sum of squared differences, so the order (distance, then reference id) equals a direct
+    References are screened in single precision with |r|^2 - 2 q.r, one matrix product for `chunk` queries and up
+    to `width` references.  Those that may be nearer than the k nearest so far, rounding allowed for, are measured
+    again as a sum of squared differences, so the order (distance, then reference id) equals a direct
     brute-force search.  The function is self-contained so executors need only NumPy and pandas.
     """
+    slack = 1e-5
+
+    def best(rows, refs, dist, r_ids):
+        """The k nearest of each row, in order."""
+        order = np.lexsort((r_ids[refs], dist, rows))
+        rows, refs, dist = rows[order], refs[order], dist[order]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        return rows[rank < k], refs[rank < k], dist[rank < k], rank[rank < k]
 
     def nearest_rows(q, r, r_ids):
-        kk = min(k, len(r))
-        r_sq = (r * r).sum(axis=1)
+        screen = np.vstack([r.T, (1 - slack) * (r * r).sum(axis=1)]).astype(np.float32)
         for s in range(0, len(q), chunk):
             block = q[s:s + chunk]
-            approx = (block * block).sum(axis=1)[:, None] + r_sq[None, :] - 2.0 * (block @ r.T)
-            part = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-            margin = 1e-9 * (1.0 + np.abs(part) + r_sq.max())
-            for row in range(block.shape[0]):
-                cand = np.nonzero(approx[row] <= part[row] + margin[row])[0]
-                exact = ((r[cand] - block[row]) ** 2).sum(axis=1)
-                order = np.lexsort((r_ids[cand], exact))[:kk]
-                yield s + row, cand[order], exact[order]
+            q_sq = (block * block).sum(axis=1)
+            left = np.hstack([-2.0 * block, np.ones((len(block), 1))]).astype(np.float32)
+            limit = np.full(len(block), np.inf, dtype=np.float32)
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            waiting, at = 0, 0
+            while at < len(r):
+                # Few references first, so that the limits are near before many are screened.
+                end = min(len(r), at + min(width, max(64, at)))
+                rows, refs = np.divmod(np.flatnonzero(left @ screen[:, at:end] <= limit[:, None]), end - at)
+                refs += at
+                found.append((rows, refs, ((r[refs] - block[rows]) ** 2).sum(axis=1)))
+                waiting, at = waiting + len(rows), end
+                if waiting > 4 * k * len(block) or end <= width or end == len(r):
+                    rows, refs, dist, rank = best(*(np.concatenate(part) for part in zip(*found)), r_ids)
+                    found, waiting = [(rows, refs, dist)], 0
+                    last = rank == k - 1
+                    far = dist[last]
+                    limit[rows[last]] = far - q_sq[rows[last]] + slack * (1 + far + q_sq[rows[last]])
+            yield rows + s, refs, dist
 
     def run(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or refs.empty:
@@ -116,8 +134,8 @@ def _local_top_k(k: int, chunk: int = 1024):
         r_lab = refs["label"].to_numpy(np.int32)
         q_ids = queries["id"].to_numpy(np.int64)
         out = [
-            pd.DataFrame({"query_id": q_ids[i], "ref_id": r_ids[sel], "dist": dist, "label": r_lab[sel]})
-            for i, sel, dist in nearest_rows(q, r, r_ids)
+            pd.DataFrame({"query_id": q_ids[rows], "ref_id": r_ids[sel], "dist": dist, "label": r_lab[sel]})
+            for rows, sel, dist in nearest_rows(q, r, r_ids)
         ]
         return pd.concat(out, ignore_index=True)
 
@@ -126,7 +144,7 @@ def _local_top_k(k: int, chunk: int = 1024):
 
 # Rows of each side per block of the exact search: a task compares one query block with one
 # reference block, so its memory is bounded by this, not by the table size.
-ROWS_PER_BLOCK = 20_000
+ROWS_PER_BLOCK = 100_000
 
 
 def knn_blocks(n_rows: int, parallelism: int, rows_per_block: int = ROWS_PER_BLOCK) -> int:
