@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 N_FEATURES = 30
 
@@ -185,32 +185,34 @@ def nearest_cells(df: DataFrame, centres: np.ndarray, probes: int, column: str =
     """
     cent = np.asarray(centres, dtype=np.float64)
     c_sq = (cent * cent).sum(axis=1)
-    schema = StructType([*df.schema.fields, StructField("_cell", IntegerType())])
+    schema = StructType([*df.schema.fields, StructField("_cells", ArrayType(IntegerType()))])
 
     def assign(batches):
         for pdf in batches:
             if pdf.empty:
-                yield pdf.assign(_cell=pd.Series(dtype="int32"))
                 continue
             x = np.stack(pdf[column].to_numpy()).astype(np.float64)
             d = c_sq[None, :] - 2.0 * (x @ cent.T)
             near = np.argsort(d, axis=1, kind="stable")[:, :probes]
-            rep = pdf.loc[pdf.index.repeat(near.shape[1])].reset_index(drop=True)
-            rep["_cell"] = near.reshape(-1).astype(np.int32)
-            yield rep
+            yield pdf.assign(_cells=list(near.astype(np.int32)))
 
-    return df.mapInPandas(assign, schema)
+    return df.mapInPandas(assign, schema).withColumn("_cell", F.explode("_cells")).drop("_cells")
 
 
-def ivf_candidates(queries: DataFrame, refs: DataFrame, k: int, centres: np.ndarray, probes: int) -> DataFrame:
+def ivf_candidates(
+    queries: DataFrame, refs: DataFrame, k: int, centres: np.ndarray, probes: int, parts: int = 1
+) -> DataFrame:
     """Approximate k nearest references (inverted-file search).
 
     References sit in the cell of their nearest centre; each query searches only its `probes`
-    nearest cells, one task per cell, and the per-cell candidates are merged to a top-k per query.
+    nearest cells, and the per-cell candidates are merged to a top-k per query.  A task compares the
+    references of one cell with one of `parts` parts of the queries.
     """
-    q = nearest_cells(queries.select("id", "x"), centres, probes).withColumnRenamed("_cell", "_qb")
-    r = nearest_cells(refs.select("id", "x", "label"), centres, 1).withColumnRenamed("_cell", "_qb")
-    local = q.groupBy("_qb").cogroup(r.groupBy("_qb")).applyInPandas(_local_top_k(k), CANDIDATE_SCHEMA)
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    q = nearest_cells(queries.select("id", "x"), centres, probes).withColumn("_part", part)
+    r = nearest_cells(refs.select("id", "x", "label"), centres, 1)
+    r = r.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    local = q.groupBy("_cell", "_part").cogroup(r.groupBy("_cell", "_part")).applyInPandas(_local_top_k(k), CANDIDATE_SCHEMA)
     return top_k_candidates(local, k)
 
 

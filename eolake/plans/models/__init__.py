@@ -95,11 +95,13 @@ def knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Cells of the approximate search: about REFS_PER_CELL references each, at most MAX_CELLS centres
-# (the centres travel with the cell-assignment function, so their number is capped).  Each query
+# (a query is sent to each cell it searches, so their number is capped and larger tables get larger
+# cells; the queries are cut into parts, one for every REFS_PER_PART references).  Each query
 # searches the PROBE_SHARE of cells nearest to it: on clustered features a small share finds the
 # true neighbours, while near-isotropic features need a large one for the vote to agree.
 REFS_PER_CELL = 500
-MAX_CELLS = 4096
+MAX_CELLS = 64
+REFS_PER_PART = 400_000
 PROBE_SHARE = 0.7
 
 
@@ -112,11 +114,12 @@ def knn_classify_approx(
     `probe_share` of cells whose centres are nearest to it, one task per cell.
     """
     queries, refs = _knn_inputs(spark, sf_dir)
-    cells = min(MAX_CELLS, max(2, refs.count() // refs_per_cell))
+    n_refs = refs.count()
+    cells = min(MAX_CELLS, max(2, n_refs // refs_per_cell))
     model = KMeans(k=cells, seed=SEED, featuresCol="vec").fit(as_vector(refs, "x"))
     centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     probes = max(1, min(len(centres), math.ceil(probe_share * len(centres))))
-    neighbours = ivf_candidates(queries, refs, K_NEIGHBOURS, centres, probes)
+    neighbours = ivf_candidates(queries, refs, K_NEIGHBOURS, centres, probes, 1 + n_refs // REFS_PER_PART)
     return majority_vote(neighbours).select(F.col("query_id").alias("sample_id"), "predicted")
 
 

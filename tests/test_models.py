@@ -162,3 +162,16 @@ def test_knn_matches_brute_force_on_larger_table(spark):
     approx = {r.sample_id: r.predicted for r in models.knn_classify_approx(spark, sf).collect()}
     assert set(approx) == set(expected)
     assert np.mean([approx[k] == v for k, v in expected.items()]) >= 0.95
+
+
+def test_approximate_search_of_all_cells_is_exact_in_any_number_of_parts(spark):
+    from eolake.operators.ml import ivf_candidates
+
+    rng = np.random.default_rng(5)
+    r, q = rng.normal(size=(900, 4)) + 50, rng.normal(size=(40, 4)) + 50
+    refs = spark.createDataFrame([(i, [float(v) for v in x], i % 3) for i, x in enumerate(r)], "id bigint, x array<double>, label int")
+    queries = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(q)], "id bigint, x array<double>")
+    expected = _brute_force_top_k(range(40), q, np.arange(900), r, 7)
+    for parts in (1, 3):
+        rows = ivf_candidates(queries, refs, 7, r[:5], 5, parts).orderBy("query_id", "dist", "ref_id").collect()
+        assert {i: [row.ref_id for row in rows if row.query_id == i] for i in range(40)} == expected
