@@ -33,11 +33,13 @@ from eolake.operators.ml import (
     knn_blocks,
     knn_candidates,
     majority_vote,
+    nearest_cells,
     probability_of_one,
     random_split,
     standardise,
     valid_samples,
 )
+from eolake.operators.training import pack, settle_centres
 from eolake.session import work_dir
 from eolake.sources import read_table
 
@@ -124,16 +126,21 @@ def knn_classify_approx(
 
 
 def kmeans_clusters(spark: SparkSession, sf_dir: str, k: int = 8, starts: int = 3) -> DataFrame:
-    """Eight clusters of standardised samples; the start with the lowest within-cluster cost is kept."""
-    data = as_vector(scaled_samples(spark, sf_dir), "scaled").cache()
-    best = None
-    for start in range(starts):
-        model = KMeans(k=k, seed=SEED + start, featuresCol="vec", maxIter=300, tol=0.0).fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    out = best[1].transform(data).select("sample_id", F.col("prediction").cast("int").alias("cluster"))
-    return out
+    """Eight clusters of standardised samples; the start with the lowest within-cluster cost is kept.
+
+    MLlib picks the first centres of each start; all starts then settle in shared passes over every sample.
+    """
+    data = scaled_samples(spark, sf_dir).select("sample_id", "scaled")
+    vectors = as_vector(data, "scaled").select("vec").cache()
+    first = [
+        np.array(KMeans(k=k, seed=SEED + start, featuresCol="vec", maxIter=0).fit(vectors).clusterCenters())
+        for start in range(starts)
+    ]
+    vectors.unpersist()
+    blocks = pack(data, "scaled")
+    _, centres = min(settle_centres(blocks, first), key=lambda found: found[0])
+    blocks.unpersist()
+    return nearest_cells(data, centres, 1, "scaled").select("sample_id", F.col("_cell").alias("cluster"))
 
 
 def pca_2d(spark: SparkSession, sf_dir: str) -> DataFrame:
