@@ -139,3 +139,79 @@ def settle_centres(
                     if not _moved(centres[i], c) > tol:
                         break
     return list(zip(costs, centres))
+
+
+def _unpacked(weights: np.ndarray, layers: list[int]):
+    """Matrix and offsets of each layer, in the order in which MLlib's multilayer perceptron keeps its weights."""
+    at = 0
+    for n_in, n_out in zip(layers, layers[1:]):
+        yield weights[at:at + n_in * n_out].reshape(n_in, n_out), weights[at + n_in * n_out:at + (n_in + 1) * n_out]
+        at += (n_in + 1) * n_out
+
+
+def network_loss(x: np.ndarray, weights: np.ndarray, layers: list[int], rows: int = 2048) -> np.ndarray:
+    """Of a block with labels in its last column: the number of samples, their log loss and its gradient, summed.
+
+    The block's own precision is used for `rows` samples at a time, double precision for the sums.
+    """
+    parts = list(_unpacked(weights.astype(x.dtype), layers))
+    out = np.zeros(2 + len(weights))
+    slopes = list(_unpacked(out[2:], layers))
+    for s in range(0, len(x), rows):
+        seen, label = [x[s:s + rows, :-1]], x[s:s + rows, -1].astype(np.int64)
+        for w, b in parts[:-1]:
+            seen.append(0.5 + 0.5 * np.tanh(0.5 * (seen[-1] @ w + b)))
+        z = seen[-1] @ parts[-1][0] + parts[-1][1]
+        z -= z.max(axis=1, keepdims=True)
+        p, each = np.exp(z), np.arange(len(z))
+        out[0] += len(z)
+        out[1] += (np.log(p.sum(axis=1)) - z[each, label]).sum()
+        back = p / p.sum(axis=1, keepdims=True)
+        back[each, label] -= 1.0
+        for (w, _), (dw, db), a in zip(parts[::-1], slopes[::-1], seen[::-1]):
+            dw += a.T @ back
+            db += back.sum(axis=0)
+            if a is not seen[0]:
+                back = (back @ w.T) * a * (1.0 - a)
+    return out
+
+
+def fit_network(
+    blocks: RDD, weights: np.ndarray, layers: list[int], max_iter: int, tol: float = 1e-6, kept: int = 10
+) -> np.ndarray:
+    """Weights after up to `max_iter` L-BFGS steps on the mean log loss of all samples, one pass for each try of a step.
+
+    The blocks go through the network in single precision, as is usual in training.
+    """
+
+    def loss(w):
+        total = summed(blocks, lambda x: network_loss(x.astype(np.float32), w, layers))
+        return total[1] / total[0], total[2:] / total[0]
+
+    value, slope = loss(weights)
+    values, steps = [value], []
+    for _ in range(max_iter):
+        way, used = -slope, []
+        for s, y in reversed(steps):
+            used.append((s @ way) / (s @ y))
+            way = way - used[-1] * y
+        if steps:
+            s, y = steps[-1]
+            way = way * (s @ y) / (y @ y)
+        for s, y in steps:
+            way = way + (used.pop() - (y @ way) / (s @ y)) * s
+        size, fall = 1.0 if steps else 1.0 / max(1.0, float(np.linalg.norm(slope))), float(slope @ way)
+        new_value, new_slope = loss(weights + size * way)
+        while not new_value <= value + 1e-4 * size * fall and size > 1e-10:
+            size *= 0.3
+            new_value, new_slope = loss(weights + size * way)
+        if not new_value < value:
+            break
+        s, y = size * way, new_slope - slope
+        if s @ y > 1e-12 * (y @ y):
+            steps = [*steps, (s, y)][-kept:]
+        weights, value, slope = weights + s, new_value, new_slope
+        if max(values[-20:]) - value <= tol * values[0]:
+            break
+        values.append(value)
+    return weights

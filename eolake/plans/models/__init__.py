@@ -19,6 +19,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -39,7 +40,7 @@ from eolake.operators.ml import (
     standardise,
     valid_samples,
 )
-from eolake.operators.training import pack, settle_centres
+from eolake.operators.training import fit_network, pack, settle_centres
 from eolake.session import work_dir
 from eolake.sources import read_table
 
@@ -203,14 +204,24 @@ def feature_importance_top15(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, feature int, importance double")
 
 
-def mlp_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Dense network 30-64-64-2 on standardised features for the binary label."""
-    s = as_vector(scaled_samples(spark, sf_dir), "scaled")
-    train = s.filter(F.col("part") == "train").withColumn("binary_label", F.col("binary_label").cast("double"))
-    model = MultilayerPerceptronClassifier(
-        featuresCol="vec", labelCol="binary_label", layers=[30, 64, 64, 2], maxIter=300, seed=SEED
-    ).fit(train)
-    return model.transform(s.filter(F.col("part") == "test")).select(
+def mlp_classify(spark: SparkSession, sf_dir: str, max_iter: int = 300) -> DataFrame:
+    """Dense network 30-64-64-2 on standardised features for the binary label.
+
+    MLlib's network gives the first weights and the predictions; `fit_network` trains it on every train sample.
+    """
+    layers = [30, 64, 64, 2]
+    s = scaled_samples(spark, sf_dir)
+    blocks = pack(s.filter(F.col("part") == "train"), "scaled", "binary_label")
+    # Fitting for no iterations makes a model of the weights at hand, for which one sample is enough.
+    sample = blocks.map(lambda x: x[0].tolist()).first()
+    one = spark.createDataFrame([(Vectors.dense(sample[:-1]), sample[-1])], ["vec", "binary_label"])
+    network = MultilayerPerceptronClassifier(
+        featuresCol="vec", labelCol="binary_label", layers=layers, maxIter=0, seed=SEED
+    )
+    weights = fit_network(blocks, network.fit(one).weights.toArray(), layers, max_iter)
+    blocks.unpersist()
+    model = network.setInitialWeights(Vectors.dense(weights)).fit(one)
+    return model.transform(as_vector(s.filter(F.col("part") == "test"), "scaled")).select(
         "sample_id", F.col("prediction").cast("int").alias("predicted")
     )
 
