@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -69,10 +69,6 @@ def as_vector(df: DataFrame, column: str, out: str = "vec") -> DataFrame:
     return df.withColumn(out, array_to_vector(F.col(column)))
 
 
-def probability_of_one(column: str = "probability"):
-    return F.get(vector_to_array(F.col(column)), 1)
-
-
 # ---- nearest neighbours ---------------------------------------------------------------------------
 
 CANDIDATE_SCHEMA = StructType([

@@ -7,6 +7,7 @@ and takes the next step.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -37,6 +38,9 @@ def summed(blocks: RDD, sums: Callable[[np.ndarray], np.ndarray]) -> np.ndarray
     """Sum of `sums(block)` over all blocks, added up within each partition first; None without blocks."""
 
     def partial(part: Iterable[np.ndarray]):
+        # Workers collect garbage after every task, which takes longer than a short pass if all modules are gone through.
+        if not gc.get_freeze_count():
+            gc.freeze()
         total = None
         for block in part:
             total = sums(block) if total is None else total + sums(block)

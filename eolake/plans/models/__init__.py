@@ -1,7 +1,8 @@
 """Machine-learning jobs over `training_samples`: split, scaling, classifiers, clustering, projection.
 
 Samples are the distinct complete feature vectors; the fixed split puts sample_id % 5 = 0 in test.
-Estimators are MLlib's; nearest-neighbour votes run as block tasks (see `eolake.operators.ml`).
+Most estimators are MLlib's; nearest-neighbour votes run as block tasks (see `eolake.operators.ml`), boosted trees
+in passes over packed samples (see `eolake.operators.boosting`).
 """
 
 from __future__ import annotations
@@ -10,12 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 from pyspark.sql.utils import AnalysisException
 
+from eolake.operators.boosting import BoostedTrees, fit_boosted_trees
 from eolake.operators.ml import (
     as_vector,
     centre,
@@ -35,7 +32,6 @@ from eolake.operators.ml import (
     knn_candidates,
     majority_vote,
     nearest_cells,
-    probability_of_one,
     random_split,
     standardise,
     valid_samples,
@@ -47,6 +43,10 @@ from eolake.sources import read_table
 SEED = 42
 K_NEIGHBOURS = 15
 GBT_MIN_LEAF = 10
+MODEL_SCHEMA = (
+    "borders array<array<double>>, feature array<array<int>>, split array<array<int>>, gain array<array<double>>, "
+    "value array<array<double>>"
+)
 
 
 def samples(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,48 +157,50 @@ def pca_2d(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _gbt_model(spark: SparkSession, sf_dir: str):
+def _gbt_model(spark: SparkSession, sf_dir: str) -> tuple[BoostedTrees, DataFrame]:
     """The boosted binary model, fitted once per input and kept in the shared work folder.
 
     The stored model is keyed by the parameters and by a fingerprint of the training rows (their
     count and the sum of their row hashes, one distributed pass), so changed data is refitted.
     """
-    s = as_vector(samples(spark, sf_dir), "features")
-    train_rows = s.filter(F.col("part") == "train").select("sample_id", "features", "binary_label")
-    fp = train_rows.agg(
+    s = samples(spark, sf_dir)
+    label = F.col("binary_label")
+    known = F.when(label.isin(0, 1), label).otherwise(F.raise_error(F.lit("binary_label must be 0 or 1")))
+    train = s.filter(F.col("part") == "train").select("sample_id", "features", known.cast("int").alias("binary_label"))
+    fp = train.agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("sample_id", "features", "binary_label").cast("decimal(38,0)")).alias("h")
     ).first()
     params = f"depth8-rate0.1-rounds200-leaf{GBT_MIN_LEAF}"
-    path = work_dir(spark, "models/gbt_binary", sf_dir, params, f"{fp['n']}:{fp['h']}")
+    path = work_dir(spark, "models/boosted_trees", sf_dir, params, f"{fp['n']}:{fp['h']}")
+    # A row is a whole model.  Fits that ran at the same time leave several, any of which will do.
     try:
-        return GBTClassificationModel.load(path), s
+        stored = spark.read.schema(MODEL_SCHEMA).parquet(path).first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    train = s.filter(F.col("part") == "train").withColumn("binary_label", F.col("binary_label").cast("double"))
+        stored = None
+    if stored:
+        return BoostedTrees(*map(np.array, stored)), s
     # At least GBT_MIN_LEAF rows per leaf: the leaf-size floor that common boosting libraries apply by
     # default (a minimum hessian weight per child); without it depth-8 trees memorise small sets.
-    model = GBTClassifier(
-        featuresCol="vec", labelCol="binary_label", maxDepth=8, stepSize=0.1, maxIter=200, lossType="logistic",
-        minInstancesPerNode=GBT_MIN_LEAF, seed=SEED,
-    ).fit(train)
-    model.write().overwrite().save(path)
+    model = fit_boosted_trees(
+        train, fp["n"], "features", "binary_label", rounds=200, depth=8, rate=0.1, min_leaf=GBT_MIN_LEAF
+    )
+    spark.createDataFrame([tuple(part.tolist() for part in model)], MODEL_SCHEMA).coalesce(1).write.mode("append").parquet(path)
     return model, s
 
 
 def gbt_binary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boosted trees (depth 8, rate 0.1, 200 rounds, logistic) for the binary label on test samples."""
     model, s = _gbt_model(spark, sf_dir)
-    p = probability_of_one()
-    return model.transform(s.filter(F.col("part") == "test")).select(
-        "sample_id", p.alias("probability"), (p >= 0.5).cast("int").alias("predicted")
-    )
+    scored = s.filter(F.col("part") == "test").select("sample_id", model.probability("features").alias("probability"))
+    return scored.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))
 
 
 def feature_importance_top15(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 15 most important features of the boosted binary model, ranked."""
     model, _ = _gbt_model(spark, sf_dir)
-    importances = model.featureImportances.toArray()
+    importances = model.importances()
     ranked = sorted(range(len(importances)), key=lambda j: (-importances[j], j))[:15]
     rows = [(r + 1, j, float(importances[j])) for r, j in enumerate(ranked)]
     return spark.createDataFrame(rows, "rank int, feature int, importance double")
